@@ -52,40 +52,52 @@ def duck(sf: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.{digits}g}")
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row, digits: int):
+    def k(x):
+        if x is None:
+            return (0, "", 0)
+        if isinstance(x, float):
+            return (1, "float", float(f"{x:.{digits}g}"))
+        return (1, type(x).__name__, x)
+    return tuple(k(x) for x in row)
+
+
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
-def normalized(rows, digits: int = 9):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=_key)
+def normalized(rows, digits: int = 6):
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: _sort_key(r, digits))
 
 
-def assert_matches_sql(df, sql: str, sf: str, digits: int = 9, columns: list[str] | None = None):
-    """The DataFrame holds the same bag of rows as the DuckDB query."""
+def assert_matches_sql(df, sql: str, sf: str, digits: int = 6, columns: list[str] | None = None,
+                       rel: float = 1e-9):
+    """The DataFrame holds the same bag of rows as the DuckDB query (floats
+    equal to ``rel`` relative error)."""
     cols = columns or df.columns
     con = duck(sf)
-    rel = con.sql(sql)
-    assert [c.lower() for c in rel.columns] == [c.lower() for c in df.columns], (rel.columns, df.columns)
+    rel_ = con.sql(sql)
+    assert [c.lower() for c in rel_.columns] == [c.lower() for c in df.columns], (rel_.columns, df.columns)
     got = normalized([tuple(r[c] for c in cols) for r in df.collect()], digits)
-    idx = [list(map(str.lower, rel.columns)).index(c.lower()) for c in cols]
-    want = normalized([tuple(r[i] for i in idx) for r in rel.fetchall()], digits)
+    idx = [list(map(str.lower, rel_.columns)).index(c.lower()) for c in cols]
+    want = normalized([tuple(r[i] for i in idx) for r in rel_.fetchall()], digits)
     assert len(got) == len(want), (len(got), len(want))
-    mism = [(g, w) for g, w in zip(got, want) if g != w]
+    mism = [(g, w) for g, w in zip(got, want) if not _same(g, w, rel)]
     assert not mism, mism[:5]

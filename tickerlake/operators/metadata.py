@@ -115,3 +115,8 @@ WITH d AS (SELECT *, count(*) AS n FROM companies GROUP BY ALL)
 SELECT symbol, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows, count(*) > 1 AS conflicting
 FROM d GROUP BY symbol HAVING sum(n) > 1
 """
+
+# One industry per symbol, as a CTE named ``ind``.
+INDUSTRY_CTE_SQL = """
+ind AS (SELECT symbol, min(industry) AS industry FROM companies
+        WHERE industry IS NOT NULL GROUP BY symbol)"""

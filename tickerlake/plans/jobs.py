@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.functions import casts, dates
 from tickerlake.operators import bars as bar_ops
-from tickerlake.operators import metadata
+from tickerlake.operators import calendar, dashboards, market, metadata, returns, similarity, versions
 from tickerlake.plans import history
 from tickerlake.session import read_table
 
@@ -87,3 +87,135 @@ def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trading_day_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_ops.trading_day_number(_t(spark, tables_dir, "price_bars"))
+
+
+# Analytics over the current version of each bar.
+
+
+def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bar_ops.latest_bars(_t(spark, tables_dir, "price_bars"))
+
+
+def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.daily_returns(_latest(spark, tables_dir))
+
+
+def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.rolling_volatility(_latest(spark, tables_dir))
+
+
+def moving_average_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.moving_average_crossovers(_latest(spark, tables_dir))
+
+
+def opening_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.opening_gaps(_latest(spark, tables_dir))
+
+
+def prev_close_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.prev_close_breaks(_latest(spark, tables_dir))
+
+
+def split_adjusted_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.split_adjusted_close(_latest(spark, tables_dir))
+
+
+def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.volume_anomalies(_latest(spark, tables_dir))
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.max_drawdown(_latest(spark, tables_dir))
+
+
+def most_expensive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.most_expensive(_latest(spark, tables_dir))
+
+
+def yearly_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.yearly_indicators(_latest(spark, tables_dir))
+
+
+def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.monthly_bars(_latest(spark, tables_dir))
+
+
+def industry_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.industry_trend(_latest(spark, tables_dir), _t(spark, tables_dir, "companies"))
+
+
+def yearly_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.yearly_movers(_latest(spark, tables_dir))
+
+
+def turnover_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.turnover_rank(_latest(spark, tables_dir))
+
+
+def top_turnover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.top_turnover_days(_latest(spark, tables_dir))
+
+
+def turnover_share_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.turnover_share_by_industry(_latest(spark, tables_dir), _t(spark, tables_dir, "companies"))
+
+
+def delivery_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.delivery_by_industry(_latest(spark, tables_dir), _t(spark, tables_dir, "companies"))
+
+
+def symbol_lifespans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.symbol_lifespans(_latest(spark, tables_dir), _t(spark, tables_dir, "exchange_days"))
+
+
+def approx_close_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.approx_close_quantiles(_latest(spark, tables_dir))
+
+
+def approx_active_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.approx_active_symbols(_t(spark, tables_dir, "price_bars"), _t(spark, tables_dir, "companies"))
+
+
+def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.market_breadth(_latest(spark, tables_dir))
+
+
+def market_index_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.market_index_level(_latest(spark, tables_dir))
+
+
+def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.market_beta(_latest(spark, tables_dir))
+
+
+def return_correlation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.return_correlation_pairs(_latest(spark, tables_dir))
+
+
+def shock_period_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.shock_period_by_industry(_latest(spark, tables_dir), _t(spark, tables_dir, "companies"))
+
+
+def calendar_filled_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.calendar_filled_closes(_latest(spark, tables_dir), _t(spark, tables_dir, "exchange_days"))
+
+
+def trading_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.trading_calendar_gaps(_t(spark, tables_dir, "price_bars"), _t(spark, tables_dir, "exchange_days"))
+
+
+def similar_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest past windows to the most recent full window of the smallest symbol."""
+    return similarity.similar_periods(_latest(spark, tables_dir))
+
+
+def similar_periods_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.similar_periods_approx(_latest(spark, tables_dir))
+
+
+def history_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.history_diff(_t(spark, tables_dir, "price_bars"))
+
+
+def merge_bars_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.merge_bars_into_history(_t(spark, tables_dir, "price_bars"))

@@ -13,6 +13,7 @@ from tickerlake.functions import casts, dates
 from tickerlake.operators import bars as bar_ops
 from tickerlake.operators import calendar, dashboards, market, metadata, returns, similarity, versions
 from tickerlake.plans import history
+from tickerlake.sources import listing
 from tickerlake.session import read_table
 
 
@@ -219,3 +220,21 @@ def history_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_bars_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.merge_bars_into_history(_t(spark, tables_dir, "price_bars"))
+
+
+# Landing-listing checks.
+
+def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.file_manifest(_t(spark, tables_dir, "landed_files"))
+
+
+def route_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.route_files(_t(spark, tables_dir, "landed_files"))
+
+
+def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.normalize_headers(_t(spark, tables_dir, "landed_files"))
+
+
+def schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.schema_audit(_t(spark, tables_dir, "landed_files"))

@@ -1,0 +1,118 @@
+"""Keyed tables that micro-batches upsert into, without a table format.
+
+A snapshot table is a folder of immutable bucket versions plus a version
+log. Rows are split into buckets by a column (for daily data, the year or
+month of the key date), and a batch rewrites only the buckets it touches:
+it merges each touched bucket's current rows with the batch (the greatest
+``order`` struct per key wins), writes the result to a new folder, and then
+appends one log row per bucket. The log append is the commit point, so a
+reader by the log always sees complete versions, and a failed batch leaves
+the previous ones readable.
+
+Replays are harmless: a retried micro-batch with the same id merges against
+the versions older than itself again and rewrites the same folders, and
+merging rows that are already present changes nothing because the merge
+keeps one greatest version per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("bucket", T.StringType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("watermark", T.TimestampType()),
+])
+
+
+def _log_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/_versions"
+
+
+def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(_log_dir(table_dir))
+    except AnalysisException:
+        return spark.createDataFrame([], LOG_SCHEMA)
+
+
+def _current_entries(spark: SparkSession, table_dir: str, before: int | None = None,
+                     buckets: list[str] | None = None) -> list:
+    log = read_log(spark, table_dir)
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    if buckets is not None:
+        log = log.where(F.col("bucket").isin(buckets))
+    latest = log.groupBy("bucket").agg(F.max(F.struct("version", "folder")).alias("_v"))
+    return latest.select("bucket", "_v.folder").collect()
+
+
+def read_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType,
+                  before: int | None = None, buckets: list[str] | None = None) -> DataFrame:
+    """Current rows of a snapshot table (as of versions older than
+    ``before``, and only of ``buckets``, when given). The log holds one row
+    per bucket version, so the list of current folders is bounded by the
+    number of buckets."""
+    folders = [r["folder"] for r in _current_entries(spark, table_dir, before, buckets)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def last_watermark(spark: SparkSession, table_dir: str, before: int | None = None):
+    """Greatest event time recorded by batches older than ``before``."""
+    log = read_log(spark, table_dir)
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    return log.agg(F.max("watermark")).collect()[0][0]
+
+
+def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the one with the greatest ``order`` columns (then
+    the greatest remaining columns, to make the choice deterministic)."""
+    rest = [c for c in rows.columns if c not in key]
+    ordered = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                       F.struct(*rest).alias("_row"))
+    return rows.groupBy(*key).agg(F.max(ordered).alias("_v")).select(*key, "_v._row.*")
+
+
+def upsert(batch: DataFrame, batch_id: int, table_dir: str, key: Sequence[str], order: Sequence[str],
+           bucket: Column, watermark=None) -> None:
+    """Merge ``batch`` into the snapshot table as version ``batch_id``."""
+    spark = batch.sparkSession
+    schema = batch.schema
+    incoming = keep_greatest(batch, key, order).withColumn("tl_bucket", bucket.cast("string"))
+    incoming = incoming.persist()
+    try:
+        touched = [r["tl_bucket"] for r in incoming.select("tl_bucket").distinct().collect()]
+        if not touched:
+            return
+        current = {r["bucket"]: r["folder"] for r in _current_entries(spark, table_dir, before=batch_id)}
+        base_folders = [current[b] for b in touched if b in current]
+        merged = incoming
+        if base_folders:
+            base = (spark.read.schema(schema).parquet(*base_folders)
+                    .withColumn("tl_bucket", bucket.cast("string")))
+            merged = base.unionByName(incoming)
+        merged = keep_greatest(merged, [*key, "tl_bucket"], order)
+        out = f"{table_dir.rstrip('/')}/v={batch_id:012d}"
+        merged.write.mode("overwrite").partitionBy("tl_bucket").parquet(out)
+        entries = [(int(batch_id), b, f"{out}/tl_bucket={b}", watermark) for b in touched]
+        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_dir(table_dir))
+    finally:
+        incoming.unpersist()
+
+
+def run_available(stream: DataFrame, checkpoint: str, handle) -> None:
+    """Process everything that has arrived, one micro-batch at a time, with
+    progress kept in ``checkpoint`` so that a later run resumes after it."""
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()

@@ -65,9 +65,10 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=FOOTER_SCHEMA.fieldNames())
 
 
-def parquet_footers(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (file, column) of every Parquet file under ``root``:
-    path, row count, 1-based position, stored name and Arrow type."""
+def parquet_footers(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """One row per (file, column) of every Parquet file under ``root`` (a
+    folder or a list of files): path, row count, 1-based position, stored
+    name and Arrow type."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.parquet").load(root).select("path"))
     return files.mapInPandas(_read_footers, FOOTER_SCHEMA)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.functions import casts, dates
 from tickerlake.operators import bars as bar_ops
-from tickerlake.operators import calendar, dashboards, market, metadata, returns, similarity, versions
+from tickerlake.operators import calendar, dashboards, market, metadata, models, returns, similarity, versions
 from tickerlake.plans import history
 from tickerlake.sources import listing
 from tickerlake.session import read_table
@@ -238,3 +238,17 @@ def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing.schema_audit(_t(spark, tables_dir, "landed_files"))
+
+
+# Models.
+
+def regime_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.regime_clustering(_latest(spark, tables_dir))
+
+
+def return_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.return_direction_model(_latest(spark, tables_dir))
+
+
+def volatility_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.volatility_forecast(_latest(spark, tables_dir))

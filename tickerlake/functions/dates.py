@@ -29,7 +29,7 @@ def parse_date(df: DataFrame, text_col: str, pattern: str = "yyyy-MM-dd",
     parses never slip through.
     """
     text = F.col(text_col)
-    parsed = F.try_to_date(text, F.lit(pattern))
+    parsed = F.try_to_date(text, pattern)
     exact = F.when(F.date_format(parsed, pattern) == text, parsed)
     return df.withColumn(out or text_col, exact)
 

@@ -92,11 +92,11 @@ def _date_from(col: Column, arrow_type: str) -> Column:
     if arrow_type.startswith("timestamp"):
         return F.to_date(col)
     if arrow_type in ("string", "large_string"):
-        parsed = F.try_to_date(col, F.lit("yyyy-MM-dd"))
+        parsed = F.try_to_date(col, "yyyy-MM-dd")
         return F.when(F.date_format(parsed, "yyyy-MM-dd") == col, parsed)
     if arrow_type.startswith("int") or arrow_type.startswith("uint"):
         text = col.cast("string")
-        parsed = F.try_to_date(text, F.lit("yyyyMMdd"))
+        parsed = F.try_to_date(text, "yyyyMMdd")
         return F.when(F.date_format(parsed, "yyyyMMdd") == text, parsed)
     return F.lit(None).cast("date")
 

@@ -41,7 +41,14 @@ def _check_mode(mode: str) -> str:
 
 
 def _input_roots(df: DataFrame) -> list[str]:
-    return [f.rsplit("/", 1)[0] for f in df.inputFiles()]
+    """Folders a write must stay out of: the common folder of the frame's
+    input files (the table root when a whole table is read)."""
+    import os.path
+    from urllib.parse import unquote
+    files = [unquote(_norm(f)) for f in df.inputFiles()]
+    if not files:
+        return []
+    return [os.path.commonpath([os.path.dirname(f) for f in files])]
 
 
 def write_lake_table(df: DataFrame, lake_root: str, dataset: str, name: str,

@@ -220,3 +220,24 @@ def test_upsert_replay_changes_nothing(spark, scratch_dir):
     streams.upsert_bars(spark, landing, table, ckpt, max_files_per_trigger=1)
     after = sorted(map(tuple, streams.current_bars(spark, table).select("trade_date", "close").collect()))
     assert before == after == [(dt.date(2020, 1, 2), 5.0), (dt.date(2020, 1, 3), 2.0)]
+
+
+def test_record_splitting_ignores_chunk_boundaries():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tickerlake.sources.archives import split_records, split_stream
+
+    field = st.one_of(st.text(alphabet="ab ,", max_size=4),
+                      st.text(alphabet='ab,\n"', max_size=5).map(lambda t: '"' + t.replace('"', '""') + '"'))
+    record = st.lists(field, min_size=1, max_size=3).map(",".join)
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(record, min_size=1, max_size=5), st.sampled_from(["\n", "\r\n"]), st.data())
+    def check(records, newline, data):
+        text = newline.join(records) + newline
+        cut = data.draw(st.integers(min_value=0, max_value=len(text)))
+        assert list(split_stream([text[:cut], text[cut:]])) == list(split_records(text))
+        assert [r for r in split_records(text)] == [r for r in records]
+
+    check()

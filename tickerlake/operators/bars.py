@@ -19,7 +19,7 @@ KEY = ["symbol", "trade_date"]
 INT_MAX = 2_147_483_647
 
 
-def _version_order(df: DataFrame) -> Column:
+def version_order(df: DataFrame) -> Column:
     """A struct whose maximum is the current version of a bar: greatest
     landed_at, then greatest close, then greatest volume; the remaining
     columns only make the choice deterministic."""
@@ -36,7 +36,7 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     """One current version per (symbol, trade_date); rows with a NULL symbol
     or trade_date are left out. Symbols compare as stored."""
     keyed = bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
-    picked = keyed.groupBy(*KEY).agg(F.max(_version_order(keyed)).alias("_v"))
+    picked = keyed.groupBy(*KEY).agg(F.max(version_order(keyed)).alias("_v"))
     return picked.select(*KEY, "_v._row.*")
 
 
@@ -54,7 +54,7 @@ def latest_bar_version(bars: DataFrame) -> DataFrame:
     keyed = bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
     distinct_rows = keyed.distinct()
     picked = distinct_rows.groupBy(*KEY).agg(
-        F.max(_version_order(distinct_rows)).alias("_v"),
+        F.max(version_order(distinct_rows)).alias("_v"),
         F.count(F.lit(1)).alias("versions"),
     )
     return picked.select(

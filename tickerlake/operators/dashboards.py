@@ -92,9 +92,13 @@ def industry_trend(latest: DataFrame, companies: DataFrame, era_years: int = 1)
 
 
 def yearly_movers(latest: DataFrame, k: int = 3) -> DataFrame:
-    """Per year, the ``k`` largest and smallest close-to-close yearly changes."""
+    """Per year, the ``k`` largest and smallest close-to-close yearly changes.
+
+    A year's last close is the close of its latest bar, NULL when that bar has
+    none; the change is NULL without a bar in the directly preceding year or
+    with a NULL or zero base."""
     yearly = (latest.withColumn("year", year_of(F.col("trade_date")))
-              .groupBy("symbol", "year").agg(last_value("close").alias("last_close")))
+              .groupBy("symbol", "year").agg(F.max_by("close", "trade_date").alias("last_close")))
     w = Window.partitionBy("symbol").orderBy("year")
     prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("last_close").over(w))
     changes = (yearly.withColumn("change", F.when(prev != 0, F.try_divide(F.col("last_close"), prev) - 1))
@@ -245,7 +249,7 @@ FROM (
       ON a.industry = b.industry AND b.era = a.era - 1)"""
 
 YEARLY_MOVERS_SQL = ANALYTICS_CTES_SQL + """
-, y AS (SELECT symbol, CAST(year(trade_date) AS INT) AS year, arg_max(close, trade_date) AS last_close
+, y AS (SELECT symbol, CAST(year(trade_date) AS INT) AS year, arg_max_null(close, trade_date) AS last_close
            FROM latest GROUP BY ALL),
 c AS (SELECT a.symbol, a.year, CASE WHEN b.last_close <> 0 THEN a.last_close / b.last_close - 1 END AS change
       FROM y a JOIN y b ON a.symbol = b.symbol AND b.year = a.year - 1),

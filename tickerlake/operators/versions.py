@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators.bars import latest_bars
+from tickerlake.operators.bars import latest_bars, version_order
 from tickerlake.session import unique_name
 
 KEY = ["symbol", "trade_date"]
@@ -35,21 +35,33 @@ def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
+def _versions_around(bars: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Per (symbol, trade_date), in one aggregation: ``_before``, the current
+    version among rows landed before ``cutoff``; ``_after``, the one among
+    rows landed at or after it; and ``_all``, the one over every row."""
+    keyed = bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+    version = version_order(keyed)
+    before = landed_before(cutoff)
+    return keyed.groupBy(*KEY).agg(
+        F.max(F.when(before, version)).alias("_before"),
+        F.max(F.when(~before, version)).alias("_after"),
+        F.max(version).alias("_all"))
+
+
 def history_diff(bars: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Bars added, removed or changed (close or volume, NULL equal to NULL)
     between the history published from rows landed before ``cutoff`` and the
-    history published from all rows."""
-    old = latest_bars(bars.where(landed_before(cutoff))).select(
-        *KEY, F.col("close").alias("old_close"), F.col("volume").alias("old_volume"), F.lit(True).alias("_o"))
-    new = latest_bars(bars).select(
-        *KEY, F.col("close").alias("new_close"), F.col("volume").alias("new_volume"), F.lit(True).alias("_n"))
-    both = old.join(new, KEY, "full_outer")
-    change = (F.when(F.col("_o").isNull(), F.lit("added"))
-              .when(F.col("_n").isNull(), F.lit("removed"))
-              .when(_differs(F.col("old_close"), F.col("new_close"))
-                    | _differs(F.col("old_volume"), F.col("new_volume")), F.lit("changed")))
-    return (both.withColumn("change", change).where(F.col("change").isNotNull())
-            .select(*KEY, "change", "old_close", "new_close", "old_volume", "new_volume"))
+    history published from all rows. Both histories come out of one
+    aggregation over the bars."""
+    v = _versions_around(bars, cutoff)
+    old_close, new_close = F.col("_before._close"), F.col("_all._close")
+    old_volume, new_volume = F.col("_before._volume"), F.col("_all._volume")
+    change = (F.when(F.col("_before").isNull(), F.lit("added"))
+              .when(F.col("_all").isNull(), F.lit("removed"))
+              .when(_differs(old_close, new_close) | _differs(old_volume, new_volume), F.lit("changed")))
+    return (v.withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*KEY, "change", old_close.alias("old_close"), new_close.alias("new_close"),
+                    old_volume.alias("old_volume"), new_volume.alias("new_volume")))
 
 
 MERGED_COLUMNS = ["symbol", "trade_date", "close", "volume", "landed_at"]
@@ -78,10 +90,16 @@ def merge_bars(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_bars_into_history(bars: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The history of rows landed before ``cutoff`` merged with the batch of
-    rows landed at or after it."""
-    history = latest_bars(bars.where(landed_before(cutoff)))
-    batch = bars.where(~landed_before(cutoff))
-    return merge_bars(history, batch)
+    rows landed at or after it (see :func:`merge_bars`), with both sides
+    taken from one aggregation over the bars."""
+    v = _versions_around(bars, cutoff)
+    take_batch = F.col("_before").isNull() | (
+        F.col("_after").isNotNull() & (F.col("_after._landed_at") > F.col("_before._landed_at")))
+    action = (F.when(F.col("_before").isNull(), F.lit("inserted"))
+              .when(take_batch, F.lit("updated")).otherwise(F.lit("unchanged")))
+    pick = F.when(take_batch, F.col("_after")).otherwise(F.col("_before"))
+    return v.select(*KEY, pick["_close"].alias("close"), pick["_volume"].alias("volume"),
+                    pick["_landed_at"].alias("landed_at"), action.alias("action"))
 
 
 def publish_merged(spark: SparkSession, merged: DataFrame, table: str, root: str) -> str:

@@ -41,7 +41,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     Uses a reliable checkpoint so that a lost executor does not force a
-    recomputation from the sources; fails when no checkpoint folder is set.
+    recomputation from the sources; the frame is cached while the checkpoint
+    is written, so it is computed once. Fails when no checkpoint folder is set.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
@@ -49,7 +50,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         raise RuntimeError("spark.checkpoint.dir is not set; a shared checkpoint folder is required")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def unique_name(prefix: str) -> str:

@@ -8,7 +8,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickerlake.functions.headers import audit_key, normalize_headers, table_name_of
 from tickerlake.operators.numbering import number_rows

@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from tickerlake.session import sized_broadcast
 
 
-def industry_by_symbol(companies: DataFrame, default: str | None = None) -> DataFrame:
-    """One industry per symbol: the smallest non-NULL industry listed for it.
-
-    Without ``default`` symbols lacking an industry are left out; with it the
-    caller can fill unmatched symbols (see :func:`attach_industry`).
-    """
+def industry_by_symbol(companies: DataFrame) -> DataFrame:
+    """One industry per symbol: the smallest non-NULL industry listed for it;
+    symbols without one are absent (see :func:`attach_industry` for a default)."""
     return (companies.where(F.col("industry").isNotNull())
             .groupBy("symbol").agg(F.min("industry").alias("industry")))
 

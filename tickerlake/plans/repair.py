@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.headers import canonical_header
 from tickerlake.schemas import PRICE_COLUMNS, WIDE_PRICE_TYPES
-from tickerlake.sources.parquet import (_logical_source, conform, parquet_footers, schema_groups)
+from tickerlake.sources.parquet import conform, logical_source, parquet_footers, schema_groups
 from tickerlake.sources.sinks import refuse_nested
 
 # Stored Arrow type each wide price column is expected to have.
@@ -40,7 +40,7 @@ def is_drifted(schema: list[tuple[str, str]]) -> bool:
 
 def _conformed(spark: SparkSession, root: str, schema, paths, extension: str) -> DataFrame:
     df = spark.read.parquet(*paths)
-    source = _logical_source(F.url_decode(F.col("_metadata.file_path")), root, extension).alias("source_file")
+    source = logical_source(F.url_decode(F.col("_metadata.file_path")), root, extension).alias("source_file")
     return df.select(source, *conform(df, schema, WIDE_PRICE_TYPES))
 
 

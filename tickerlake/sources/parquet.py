@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.functions.headers import canonical_header
-from tickerlake.schemas import PRICE_COLUMNS, WIDE_PRICE_TYPES
+from tickerlake.schemas import WIDE_PRICE_TYPES
 
 FOOTER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -121,7 +121,7 @@ def conform(df: DataFrame, schema: list[tuple[str, str]], targets: dict[str, T.D
     return out
 
 
-def _logical_source(path: Column, root: str, extension: str) -> Column:
+def logical_source(path: Column, root: str, extension: str) -> Column:
     """The landed file a lake file stands for: its path under the lake root,
     with the original extension instead of ``.parquet``."""
     rel = F.regexp_replace(path, r"^.*?" + _root_pattern(root), "")
@@ -145,7 +145,7 @@ def scan_groups(spark: SparkSession, root: str, targets: dict[str, T.DataType] |
         cols = [F.col(f"`{n}`") for n, _ in schema] if targets is None else conform(df, schema, targets, date_as_text)
         if with_source is not None:
             file_path = F.url_decode(F.col("_metadata.file_path"))
-            cols = [_logical_source(file_path, root, with_source).alias("source_file"), *cols]
+            cols = [logical_source(file_path, root, with_source).alias("source_file"), *cols]
         parts.append(df.select(*cols))
     if not parts:
         raise ValueError(f"no Parquet file with rows under {root}")
@@ -181,6 +181,3 @@ def union_price_files(spark: SparkSession, root: str, extension: str = ".csv") -
     names and types, with the landed file it came from."""
     return scan_groups(spark, root, WIDE_PRICE_TYPES, with_source=extension)
 
-
-def canonical_price_columns() -> list[str]:
-    return list(PRICE_COLUMNS)

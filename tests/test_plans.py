@@ -70,3 +70,9 @@ def test_metadata_join_is_a_checked_broadcast(spark):
     text = overview(jobs.enrich_metadata(spark, tables_dir("odd")))
     assert "BroadcastHashJoin" in text
     assert text.count("Exchange") - text.count("BroadcastExchange") == 0
+
+
+def test_current_bars_read_only_used_columns(spark):
+    text = plan_of(jobs.rolling_volatility(spark, tables_dir("odd")))
+    read = text[text.index("ReadSchema"):].split("\n", 1)[0]
+    assert read == "ReadSchema: struct<symbol:string,trade_date:date,close:double,volume:bigint,landed_at:timestamp>"

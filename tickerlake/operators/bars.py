@@ -32,9 +32,20 @@ def version_order(df: DataFrame) -> Column:
     )
 
 
-def latest_bars(bars: DataFrame) -> DataFrame:
+ORDER_COLUMNS = ["landed_at", "close", "volume"]
+
+
+def latest_bars(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One current version per (symbol, trade_date); rows with a NULL symbol
-    or trade_date are left out. Symbols compare as stored."""
+    or trade_date are left out. Symbols compare as stored.
+
+    With ``columns``, only those bar columns (besides the key and the
+    version order) are carried, so the scan reads nothing else; rows that
+    tie on the version order are then told apart by the carried columns.
+    """
+    if columns is not None:
+        keep = [c for c in bars.columns if c in {*KEY, *ORDER_COLUMNS, *columns}]
+        bars = bars.select(*keep)
     keyed = bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
     picked = keyed.groupBy(*KEY).agg(F.max(version_order(keyed)).alias("_v"))
     return picked.select(*KEY, "_v._row.*")

@@ -93,8 +93,10 @@ def trading_day_number(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Analytics over the current version of each bar.
 
 
-def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bar_ops.latest_bars(_t(spark, tables_dir, "price_bars"))
+def _latest(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Current bars carrying only ``columns`` (and the key and version
+    order), so each query's scan reads just what it uses."""
+    return bar_ops.latest_bars(_t(spark, tables_dir, "price_bars"), list(columns))
 
 
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,15 +112,15 @@ def moving_average_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def opening_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return returns.opening_gaps(_latest(spark, tables_dir))
+    return returns.opening_gaps(_latest(spark, tables_dir, "open"))
 
 
 def prev_close_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return returns.prev_close_breaks(_latest(spark, tables_dir))
+    return returns.prev_close_breaks(_latest(spark, tables_dir, "prev_close"))
 
 
 def split_adjusted_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return returns.split_adjusted_close(_latest(spark, tables_dir))
+    return returns.split_adjusted_close(_latest(spark, tables_dir, "prev_close"))
 
 
 def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,15 +136,15 @@ def most_expensive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.yearly_indicators(_latest(spark, tables_dir))
+    return dashboards.yearly_indicators(_latest(spark, tables_dir, "open", "high", "low", "turnover"))
 
 
 def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.monthly_bars(_latest(spark, tables_dir))
+    return dashboards.monthly_bars(_latest(spark, tables_dir, "open", "high", "low", "turnover"))
 
 
 def industry_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.industry_trend(_latest(spark, tables_dir), _t(spark, tables_dir, "companies"))
+    return dashboards.industry_trend(_latest(spark, tables_dir, "turnover"), _t(spark, tables_dir, "companies"))
 
 
 def yearly_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,19 +152,19 @@ def yearly_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def turnover_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.turnover_rank(_latest(spark, tables_dir))
+    return dashboards.turnover_rank(_latest(spark, tables_dir, "turnover"))
 
 
 def top_turnover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.top_turnover_days(_latest(spark, tables_dir))
+    return dashboards.top_turnover_days(_latest(spark, tables_dir, "turnover"))
 
 
 def turnover_share_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.turnover_share_by_industry(_latest(spark, tables_dir), _t(spark, tables_dir, "companies"))
+    return dashboards.turnover_share_by_industry(_latest(spark, tables_dir, "turnover"), _t(spark, tables_dir, "companies"))
 
 
 def delivery_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboards.delivery_by_industry(_latest(spark, tables_dir), _t(spark, tables_dir, "companies"))
+    return dashboards.delivery_by_industry(_latest(spark, tables_dir, "deliverable_volume"), _t(spark, tables_dir, "companies"))
 
 
 def symbol_lifespans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +180,7 @@ def approx_active_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.market_breadth(_latest(spark, tables_dir))
+    return market.market_breadth(_latest(spark, tables_dir, "turnover"))
 
 
 def market_index_level(spark: SparkSession, tables_dir: str) -> DataFrame:

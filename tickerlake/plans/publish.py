@@ -1,8 +1,9 @@
 """The consolidation job: a landed folder of per-stock price files and one
 company metadata file -> the published daily history table.
 
-Steps: list the folder (paths only), route the file whose name holds
-``stock_metadata`` as the metadata and every other Parquet file as prices,
+Steps: list the folder (paths only), route the file whose path holds
+``stock_metadata`` (a single file, or the part files of one table folder of
+that name) as the metadata and every other Parquet file as prices,
 read the price files by schema group with every header spelling mapped to
 the canonical names (never by position), join and number them as in
 :mod:`tickerlake.plans.history`, and publish with an explicit save mode.
@@ -24,14 +25,36 @@ METADATA_TO_LAKE = {"CompanyName": "company_name", "Industry": "industry", "Symb
                     "Series": "series", "ISINCode": "isin_code"}
 
 
+def _relative(path: str, root: str) -> str:
+    """A listed file's path below the folder that was listed."""
+    from urllib.parse import unquote
+    plain = unquote(path[len("file:"):] if path.startswith("file:") else path)
+    base = (root[len("file:"):] if root.startswith("file:") else root).rstrip("/") + "/"
+    at = plain.find(base)
+    return plain[at + len(base):] if at >= 0 else plain
+
+
 def route_folder(spark: SparkSession, source_dir: str) -> tuple[list[str], list[str]]:
-    """(price file paths, metadata file paths) of a landed folder."""
+    """(price file paths, metadata file paths) of a landed folder: a file is
+    metadata when its path below the folder holds ``stock_metadata``."""
     paths = [r["path"] for r in list_objects(spark, source_dir, ".parquet").select("path").collect()]
-    meta = [p for p in paths if METADATA_MARK in p.rsplit("/", 1)[-1]]
+    meta = [p for p in paths if METADATA_MARK in _relative(p, source_dir)]
     prices = [p for p in paths if p not in meta]
     return prices, meta
 
 
+def _metadata_tables(paths: list[str], source_dir: str) -> set[str]:
+    """Distinct metadata tables among metadata files: a file, or the folder
+    whose part files make one table."""
+    tables = set()
+    for p in paths:
+        rel = _relative(p, source_dir)
+        parts = rel.split("/")
+        named = [i for i, part in enumerate(parts) if METADATA_MARK in part]
+        tables.add("/".join(parts[:named[0] + 1]))
+    return tables
+
+
 def read_prices(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Price files in lake form (snake_case bar columns), every header
     spelling accepted, files without rows skipped."""
@@ -68,8 +91,9 @@ def publish_stock_history(spark: SparkSession, source_dir: str, output_table: st
         raise ValueError(f"no price file under {source_dir}")
     if not meta:
         raise ValueError(f"no company metadata file (a name holding {METADATA_MARK!r}) under {source_dir}")
-    if len(meta) > 1:
-        raise ValueError(f"more than one company metadata file under {source_dir}: {meta}")
+    if len(_metadata_tables(meta, source_dir)) > 1:
+        raise ValueError(f"more than one company metadata file under {source_dir}: "
+                         f"{sorted(_metadata_tables(meta, source_dir))}")
     history = stock_history(read_prices(spark, prices), read_metadata(spark, meta), profile=profile, how=how)
     publish_table(history, output_table, mode=mode, location_root=location_root,
                   partition_by=["Year"] if partition_by_year else ())

@@ -240,3 +240,30 @@ def test_record_splitting_ignores_chunk_boundaries():
         assert [r for r in split_records(text)] == [r for r in records]
 
     check()
+
+
+def test_compact_can_fail_on_overflow(spark):
+    prices = spark.createDataFrame([bar("AAA", dt.date(2020, 1, 2), 1.0, volume=3_000_000_000)], BAR_SCHEMA)
+    companies = meta(spark, [("AAA", "Alpha", "X", "BE", "I1")])
+    assert stock_history(prices, companies).collect()[0]["Volume"] is None
+    with pytest.raises(Exception):
+        stock_history(prices, companies, on_error="raise").collect()
+
+
+def test_union_by_name_or_position(spark, scratch_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tickerlake.sources import parquet as pscan
+    # Made-up price files for the test; the second lists Low before High.
+    cols = ["Date", "Symbol", "High", "Low"]
+    pq.write_table(pa.table({"Date": pa.array([dt.date(2020, 1, 2)]), "Symbol": ["AAA"], "High": [2.0],
+                             "Low": [1.0]}), os.path.join(scratch_dir, "AAA.parquet"))
+    pq.write_table(pa.table({"Date": pa.array([dt.date(2020, 1, 2)]), "Symbol": ["BBB"], "Low": [3.0],
+                             "High": [4.0]}), os.path.join(scratch_dir, "BBB.parquet"))
+    targets = {c: pscan.WIDE_PRICE_TYPES[c] for c in cols}
+    by_name = {r["Symbol"]: (r["High"], r["Low"]) for r in pscan.scan_groups(spark, scratch_dir, targets).collect()}
+    assert by_name == {"AAA": (2.0, 1.0), "BBB": (4.0, 3.0)}
+    by_pos = {r["Symbol"]: (r["High"], r["Low"])
+              for r in pscan.scan_groups(spark, scratch_dir, targets, by="position").collect()}
+    assert by_pos == {"AAA": (2.0, 1.0), "BBB": (3.0, 4.0)}

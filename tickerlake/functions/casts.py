@@ -20,10 +20,13 @@ def to_int_or_null(c: Column) -> Column:
     return c.try_cast("int")
 
 
-def narrow(c: Column, type_name: str) -> Column:
-    """Cast to a published type, NULL instead of overflow for integers."""
-    if type_name == "int":
+def narrow(c: Column, type_name: str, on_error: str = "null") -> Column:
+    """Cast to a published type. An integer out of range becomes NULL, or,
+    with ``on_error="raise"``, fails the job (ANSI cast); it never wraps."""
+    if type_name == "int" and on_error == "null":
         return to_int_or_null(c)
+    if on_error not in ("null", "raise"):
+        raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
     return c.cast(type_name)
 
 

@@ -61,7 +61,7 @@ def numbered_history(prices: DataFrame, companies: DataFrame, how: str = "inner"
     return number_rows(weighted, "symbol", order, weight_col="_w")
 
 
-def publish_columns(numbered: DataFrame, profile: str = "compact") -> DataFrame:
+def publish_columns(numbered: DataFrame, profile: str = "compact", on_error: str = "null") -> DataFrame:
     """Select and cast the published columns of a profile, in their order."""
     out = []
     for name, type_name in PROFILES[profile]:
@@ -70,18 +70,19 @@ def publish_columns(numbered: DataFrame, profile: str = "compact") -> DataFrame:
         elif name == "Year":
             out.append(year_of(F.col("trade_date")).alias(name))
         else:
-            out.append(narrow(F.col(SOURCE_OF[name]), type_name).alias(name))
+            out.append(narrow(F.col(SOURCE_OF[name]), type_name, on_error).alias(name))
     return numbered.select(*out)
 
 
 def stock_history(prices: DataFrame | None, companies: DataFrame | None,
-                  profile: str = "compact", how: str = "inner") -> DataFrame:
+                  profile: str = "compact", how: str = "inner", on_error: str = "null") -> DataFrame:
     """The published daily history of ``prices`` (bars in lake form) joined to
     ``companies`` (the metadata file). ``compact`` narrows to FLOAT and INT
-    (NULL when Volume overflows); ``wide`` keeps exact types and adds Date."""
+    (Volume outside INT becomes NULL, or fails the job with
+    ``on_error="raise"``); ``wide`` keeps exact types and adds Date."""
     prices = _require(prices, "price files")
     companies = _require(companies, "a company metadata file")
-    return publish_columns(numbered_history(prices, companies, how), profile)
+    return publish_columns(numbered_history(prices, companies, how), profile, on_error)
 
 
 def typed_projection(bars: DataFrame) -> DataFrame:

@@ -135,13 +135,25 @@ def _root_pattern(root: str) -> str:
 
 
 def scan_groups(spark: SparkSession, root: str, targets: dict[str, T.DataType] | None,
-                date_as_text: bool = False, with_source: str | None = None) -> DataFrame:
+                date_as_text: bool = False, with_source: str | None = None, by: str = "name") -> DataFrame:
     """Union of every schema group under ``root``, conformed to ``targets``
-    (stored names and types kept when ``targets`` is None)."""
+    (stored names and types kept when ``targets`` is None).
+
+    ``by="name"`` binds stored columns by normalised name. ``by="position"``
+    renames each file's columns to the target names in order first, as a
+    positional union would, for files known to share one column order.
+    """
+    if by not in ("name", "position"):
+        raise ValueError(f"by must be 'name' or 'position', not {by!r}")
     groups = schema_groups(parquet_footers(spark, root))
+    if by == "position" and targets is not None:
+        order = list(targets)
+        groups = [([(n, t) for (_, t), n in zip(schema, order)], paths) for schema, paths in groups]
     parts = []
     for schema, paths in sorted(groups, key=lambda g: g[1][0]):
         df = spark.read.parquet(*paths)
+        if by == "position" and targets is not None:
+            df = df.toDF(*[n for n, _ in schema], *df.columns[len(schema):])
         cols = [F.col(f"`{n}`") for n, _ in schema] if targets is None else conform(df, schema, targets, date_as_text)
         if with_source is not None:
             file_path = F.url_decode(F.col("_metadata.file_path"))
@@ -176,8 +188,9 @@ def parquet_scan_declared(spark: SparkSession, root: str) -> DataFrame:
     return scan_groups(spark, root, DECLARED_TYPES, date_as_text=True)
 
 
-def union_price_files(spark: SparkSession, root: str, extension: str = ".csv") -> DataFrame:
+def union_price_files(spark: SparkSession, root: str, extension: str = ".csv", by: str = "name") -> DataFrame:
     """Every row of every price file under ``root`` in the canonical wide
-    names and types, with the landed file it came from."""
-    return scan_groups(spark, root, WIDE_PRICE_TYPES, with_source=extension)
+    names and types, with the landed file it came from. Columns bind by
+    normalised name; ``by="position"`` binds them in file order instead."""
+    return scan_groups(spark, root, WIDE_PRICE_TYPES, with_source=extension, by=by)
 

@@ -16,7 +16,7 @@ from tickerlake.operators.metadata import (DUPLICATE_METADATA_SQL, ENRICHED_BARS
 from tickerlake.plans import jobs
 from tickerlake.plans.history import (HISTORY_WITH_UNMATCHED_SQL, PUBLISHED_HISTORY_SQL,
                                       PUBLISHED_HISTORY_WIDE_SQL, TYPED_BARS_SQL,
-                                      YEARLY_VIEW_REFERENCE_SQL)
+                                      YEARLY_VIEW_EXPECTED_SQL)
 
 from conftest import tables_dir
 
@@ -25,7 +25,7 @@ CASES = [
     (jobs.stock_history_wide, PUBLISHED_HISTORY_WIDE_SQL),
     (jobs.stock_history_keep_unmatched, HISTORY_WITH_UNMATCHED_SQL),
     (jobs.typed_projection, TYPED_BARS_SQL),
-    (jobs.sql_view, YEARLY_VIEW_REFERENCE_SQL),
+    (jobs.sql_view, YEARLY_VIEW_EXPECTED_SQL),
     (jobs.extract_year, TRADE_YEARS_SQL),
     (jobs.cast_columns, NARROWED_COLUMNS_SQL),
     (jobs.enrich_metadata, ENRICHED_BARS_SQL),

@@ -46,7 +46,7 @@ def cast_columns(bars: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) used by the tests to state the same results.
+# Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 NARROWED_COLUMNS_SQL = """
 SELECT symbol AS Symbol, series AS Series, CAST(close AS FLOAT) AS Close,
        CAST(turnover AS FLOAT) AS Turnover, CAST(trades AS FLOAT) AS Trades,

@@ -50,7 +50,7 @@ def before_days_after(ts_col: Column, date_col: Column, days: int | Column) -> C
     return F.unix_micros(ts_col) < (F.unix_date(date_col).cast("long") + shift) * F.lit(MICROS_PER_DAY)
 
 
-# Reference SQL (DuckDB dialect) used by the tests to state the same results.
+# Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 TRADE_YEARS_SQL = """
 SELECT DISTINCT trade_date, CAST(year(trade_date) AS INT) AS Year FROM price_bars
 """

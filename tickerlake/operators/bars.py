@@ -133,7 +133,7 @@ def trading_day_number(bars: DataFrame) -> DataFrame:
     return numbered.select("symbol", "trade_date", "close", "landed_at", "Row_number")
 
 
-# Reference SQL (DuckDB dialect) used by the tests to state the same results.
+# Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 
 # Order of versions of one bar, newest first: landed_at, close and volume
 # decide; the other columns only make the choice deterministic.

@@ -54,7 +54,7 @@ def trading_calendar_gaps(bars: DataFrame, exchange_days: DataFrame) -> DataFram
     return missing.select("symbol", "day", "kind").unionByName(closed)
 
 
-# Reference SQL (DuckDB dialect) used by the tests to state the same results.
+# Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 
 CALENDAR_FILLED_CLOSES_SQL = ANALYTICS_CTES_SQL + """
 , spans AS (SELECT symbol, min(trade_date) AS f, max(trade_date) AS l FROM latest GROUP BY symbol),

@@ -211,7 +211,7 @@ def approx_active_symbols(bars: DataFrame, companies: DataFrame, lg_k: int = 12)
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("symbol", lg_k)).alias("active")))
 
 
-# Reference SQL (DuckDB dialect) used by the tests to state the same results.
+# Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 # Each one follows the ``latest``, ``rets`` and ``ind`` CTEs.
 
 MOST_EXPENSIVE_SQL = ANALYTICS_CTES_SQL + """

@@ -81,7 +81,7 @@ def duplicate_metadata(companies: DataFrame) -> DataFrame:
             .withColumn("conflicting", F.col("distinct_rows") > 1))
 
 
-# Reference SQL (DuckDB dialect) used by the tests to state the same results.
+# Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 
 ENRICHED_BARS_SQL = """
 SELECT p.symbol, p.trade_date, p.close, c.company_name, c.industry, c.isin_code

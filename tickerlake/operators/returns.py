@@ -153,7 +153,7 @@ def max_drawdown(latest: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) used by the tests to state the same results.
+# Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 
 RETURNS_CTE_SQL = """
 rets AS (

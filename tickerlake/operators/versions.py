@@ -120,7 +120,7 @@ def publish_merged(spark: SparkSession, merged: DataFrame, table: str, root: str
     return folder
 
 
-# Reference SQL (DuckDB dialect) used by the tests to state the same results.
+# Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 
 def _latest_sql(where: str) -> str:
     from tickerlake.operators.bars import VERSION_ORDER_SQL

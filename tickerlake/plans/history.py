@@ -117,7 +117,7 @@ def sql_view(spark: SparkSession, prices: DataFrame, companies: DataFrame,
     return spark.sql(YEARLY_VIEW_SQL.format(view=name))
 
 
-# Reference SQL (DuckDB dialect) used by the tests to state the same results.
+# Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 
 _HISTORY_ORDER = """trade_date NULLS FIRST, series NULLS FIRST, prev_close NULLS FIRST,
            open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, last NULLS FIRST, close NULLS FIRST,
@@ -179,7 +179,7 @@ SELECT CAST(year(trade_date) AS INT) AS Year, symbol AS Symbol, series AS Series
 FROM price_bars
 """
 
-YEARLY_VIEW_REFERENCE_SQL = """
+YEARLY_VIEW_EXPECTED_SQL = """
 SELECT p.symbol, CAST(year(p.trade_date) AS INT) AS Year, c.company_name, p.close
 FROM price_bars p JOIN companies c ON p.symbol = c.symbol
 """

@@ -267,3 +267,25 @@ def test_union_by_name_or_position(spark, scratch_dir):
     by_pos = {r["Symbol"]: (r["High"], r["Low"])
               for r in pscan.scan_groups(spark, scratch_dir, targets, by="position").collect()}
     assert by_pos == {"AAA": (2.0, 1.0), "BBB": (3.0, 4.0)}
+
+
+def test_footer_audit_finds_drift(spark, scratch_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tickerlake.sources.listing import audit_schemas, footer_schemas
+    from tickerlake.sources.parquet import parquet_footers
+    # Made-up price file for the test: Date as text, Low before High, a misspelt
+    # delivered share, an extra column and no VWAP.
+    table = pa.table({"Date": ["2020-01-02"], "Symbol": ["AAA"], "Series": ["EQ"], "Prev Close": [1.0],
+                      "Open": [1.0], "Low": [1.0], "High": [1.0], "Last": [1.0], "Close": [1.0],
+                      "Volume": pa.array([1], pa.int64()), "Turnover": [1.0], "Trades": pa.array([1], pa.int64()),
+                      "Deliverable Volume": pa.array([1], pa.int64()), "%Deliverble": [1.0], "Note": ["x"]})
+    pq.write_table(table, os.path.join(scratch_dir, "AAA.parquet"))
+    issues = {(r["column"], r["issue"]) for r in
+              audit_schemas(footer_schemas(parquet_footers(spark, scratch_dir))).collect()}
+    assert ("Date", "retyped") in issues and ("VWAP", "missing") in issues and ("Note", "extra") in issues
+    assert ("Low", "moved") in issues and ("High", "moved") in issues
+    # VWAP is absent, so every later column sits one place earlier.
+    assert ("PercentDeliverable", "moved") in issues
+    assert ("PercentDeliverable", "missing") not in issues and ("PercentDeliverable", "retyped") not in issues

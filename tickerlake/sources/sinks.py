@@ -119,3 +119,9 @@ def publish_table(df: DataFrame, table: str, mode: str = "errorifexists",
         spark.catalog.createTable(table, path=folder, source="parquet")
         if partition_by:
             spark.sql(f"MSCK REPAIR TABLE {table}")
+
+
+def save_with_connector(df: DataFrame, fmt: str, mode: str = "errorifexists", **options: str) -> None:
+    """Write ``df`` through a data source the user supplies (for example a
+    warehouse connector on the classpath), with an explicit save mode."""
+    df.write.format(fmt).mode(_check_mode(mode)).options(**options).save()

@@ -26,15 +26,24 @@ def _span_days(keyed: DataFrame) -> DataFrame:
 def calendar_filled_closes(latest: DataFrame, exchange_days: DataFrame) -> DataFrame:
     """The close of every stock on every open exchange day of its span (and
     on any day it has a bar), carrying the last bar's close over days without
-    one; a bar's NULL close stays NULL and is carried as NULL."""
+    one; a bar's NULL close stays NULL and is carried as NULL.
+
+    Calendar days and bars are stacked (no join) and walked once per symbol:
+    within a day the calendar row sorts before the bar row, is dropped when a
+    bar follows it, and otherwise takes the last bar carried so far.
+    """
     open_days = sized_broadcast(exchange_days.where(F.col("is_open")).select("day"))
-    calendar = _span_days(latest).join(open_days, "day", "inner")
+    calendar = (_span_days(latest).join(open_days, "day", "inner")
+                .select("symbol", "day", F.lit(None).cast("double").alias("close"), F.lit(False).alias("_bar")))
     bars = latest.select("symbol", F.col("trade_date").alias("day"), "close", F.lit(True).alias("_bar"))
-    days = calendar.join(bars, ["symbol", "day"], "full_outer")
+    stacked = calendar.unionByName(bars)
+    w = Window.partitionBy("symbol").orderBy("day", "_bar")
     carried = F.last(F.when(F.col("_bar"), F.struct(F.col("close").alias("c"))), ignorenulls=True).over(
-        Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return days.select("symbol", "day", carried["c"].alias("close"),
-                       F.col("_bar").isNull().alias("filled"))
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    shadowed = F.coalesce(F.lead("day").over(w) == F.col("day"), F.lit(False))
+    return (stacked.select("symbol", "day", "_bar", carried["c"].alias("close"), shadowed.alias("_shadowed"))
+            .where(F.col("_bar") | ~F.col("_shadowed"))
+            .select("symbol", "day", "close", (~F.col("_bar")).alias("filled")))
 
 
 def trading_calendar_gaps(bars: DataFrame, exchange_days: DataFrame) -> DataFrame:

@@ -60,3 +60,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def unique_name(prefix: str) -> str:
     """A fresh name for a temporary view or folder of this run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later uses: in the shared checkpoint
+    folder when the cluster names one (survives lost executors), otherwise
+    cached."""
+    if checkpoint_dir(df.sparkSession):
+        return cut_lineage(df)
+    return df.persist()

@@ -289,3 +289,27 @@ def test_footer_audit_finds_drift(spark, scratch_dir):
     # VWAP is absent, so every later column sits one place earlier.
     assert ("PercentDeliverable", "moved") in issues
     assert ("PercentDeliverable", "missing") not in issues and ("PercentDeliverable", "retyped") not in issues
+
+
+def test_number_rows_matches_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    key = st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))
+    value = st.one_of(st.none(), st.integers(min_value=0, max_value=3))
+    rows = st.lists(st.tuples(key, value, value), min_size=0, max_size=25)
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows)
+    def check(data):
+        df = spark.createDataFrame(data, "k STRING, v INT, w INT")
+        got = sorted(((r["k"] or ""), r["k"] is None, r["Row_number"], r["v"], r["w"])
+                     for r in number_rows(df, "k", ["v", "w"]).collect())
+        want = []
+        for k in {row[0] for row in data}:
+            group = sorted((row for row in data if row[0] == k),
+                           key=lambda row: tuple((x is not None, x or 0) for x in row[1:]))
+            want += [((k or ""), k is None, i + 1, row[1], row[2]) for i, row in enumerate(group)]
+        assert got == sorted(want)
+
+    check()

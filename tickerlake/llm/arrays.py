@@ -67,10 +67,11 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[at[0]:at[-1]], at - at[0]
 
 
-def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
+def blocks(column: pa.Array, size: int = BLOCK_BYTES, overlap: int = 0) -> Iterator[Block]:
     """Cut a column into blocks of about ``size`` bytes, between texts or else at
     white space, so that no word is divided; a longer run without white space
-    stays whole. Empty texts appear in no block."""
+    stays whole. A block that goes on with a text repeats its last ``overlap`` bytes,
+    less a word. Empty texts appear in no block."""
     data, at = flat_text(column)
     begin = 0
     while begin < len(data):
@@ -94,6 +95,9 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         starts = np.maximum(at[first:last], begin) - begin
         full = np.diff(np.append(starts, end - begin)) > 0
         yield Block(data[begin:end], starts[full], np.arange(first, last)[full])
+        if overlap and end < len(data) and end != at[np.searchsorted(at, end)]:
+            gap = np.flatnonzero(BYTE_KINDS[data[end - overlap:end]] == SPACE) if end - overlap > begin else []
+            end -= overlap - int(gap[0]) if len(gap) else 0
         begin = end
 
 

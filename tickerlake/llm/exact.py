@@ -25,10 +25,11 @@ def exact_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_
     expression over ``docs``; by default the text as it is). Of each group the
     row with the smallest (``keep="min"``) or largest (``"max"``) identifier stays.
     The identifier is an integer. A null text counts as empty, so all null and empty
-    texts form one group. Of rows that repeat an identifier with the same text each
-    is counted and marked kept alike; other columns are ignored.
+    texts form one group. Rows that repeat an identifier with the same text are all
+    counted and one of them is kept; other columns are ignored.
     """
     best = {"min": F.min, "max": F.max}[keep]
+    first = F.col("id") if keep == "min" else F.desc("id")
     body = F.coalesce(F.col(text) if normalise is None else normalise, F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), body.alias("body")).select(
         F.substring("body", 1, SPLITTER_CHARACTERS).alias("opening"), F.xxhash64("body").alias("rest"),
@@ -40,9 +41,9 @@ def exact_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_
     runs = written(dealt.select(
         "id", F.sha2(F.col("body").cast("binary"), 256).alias("digest"),
         best("id").over(neighbours).alias("run_best"), F.count(F.lit(1)).over(neighbours).alias("run_size"),
-        F.row_number().over(neighbours.orderBy("id")).alias("place")))
+        F.row_number().over(neighbours.orderBy(first)).alias("place")))
     groups = runs.where("place = 1").groupBy("digest").agg(
         best("run_best").alias("keep_id"), F.sum("run_size").alias("group_size"))
     return runs.join(groups, "digest").select(
-        F.col("id").alias(id_column), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
+        F.col("id").alias(id_column), "keep_id", "group_size", (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("place") == 1)).alias("kept"),
         F.col("digest").alias("text_sha256"))

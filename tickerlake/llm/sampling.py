@@ -23,3 +23,22 @@ def bounded_sample(rows: DataFrame, id_column: str, label: str, per_label: int)
         share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, per_label / n))).otherwise(share)
     drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_column)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return rows.where(F.col(label).isNotNull() & (drawn < share))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", id_column: str = "doc_id",
+                    per_label: int = 4000) -> DataFrame:
+    """(id, text, label, weight) of about ``per_label`` labelled documents per label value.
+
+    weight is how many labelled documents one of the sample stands for. The sampled
+    labels are few by their bound, so they go to the documents, not the texts to them.
+    Null labels and null texts are left out; a document labelled twice comes out once
+    with its greatest label.
+    """
+    marked = labels.groupBy(F.col(id_column).alias("id")).agg(F.max(label).alias("label")).where("label is not null")
+    drawn = bounded_sample(marked, "id", "label", per_label)
+    sizes = {r[0]: r[1] for r in marked.groupBy("label").count().collect()}
+    weight = F.lit(1.0)
+    for value, n in sizes.items():
+        weight = F.when(F.col("label") == F.lit(value), F.lit(max(1.0, n / per_label))).otherwise(weight)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("text is not null")
+    return texts.join(F.broadcast(drawn.withColumn("weight", weight)), "id")

@@ -171,11 +171,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     component_id is the smallest identifier that chains of fingerprints within
     ``radius`` bits reach, the row itself included. The identifier is an integer.
     Null, empty and blank texts have fingerprint 0 and are linked like any other.
-    Repeated rows come out as often as they went in; other columns are ignored.
+    Rows without an identifier link nothing. Repeated rows come out as often as they went in; other columns are ignored.
     """
     prints = written(fingerprints(docs, text, id_column, shingle_words))
     distinct = written(prints.groupBy("print").agg(F.min("id").cast("long").alias("node")))
-    found = connected_components(close_links(distinct, radius))
+    found = connected_components(close_links(distinct.where("node is not null"), radius))
     classes = distinct.join(found, "node", "left").select(
         "print", F.coalesce("component", "node").alias("component_id"))
     return prints.join(classes, "print").select(

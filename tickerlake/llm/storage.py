@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerlake.session import checkpoint_dir
 
@@ -21,3 +22,18 @@ def written(rows: DataFrame) -> DataFrame:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder)
     return rows.checkpoint(eager=True)
+
+
+# Identifiers that may be sent to every executor.
+LARGEST_BROADCAST = 200_000
+
+
+def without(docs: DataFrame, gone: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``docs`` less the rows whose identifier ``gone`` lists, with all their columns.
+
+    A short list goes to the documents, which then stay where they are; a longer one
+    meets them in a shuffle. Rows without an identifier stay.
+    """
+    gone = written(gone.select(id_column).distinct())
+    few = gone.count() <= LARGEST_BROADCAST
+    return docs.join(F.broadcast(gone) if few else gone, id_column, "left_anti")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -18,6 +19,7 @@ from .arrays import LOWER_CASE, Block, _powers, mixed
 
 GAP, LETTER, POINT, OTHER = 0, 1, 2, 3
 LONG_WORD = 256
+LINE_WORDS = 100
 TABLE = 1 << 22
 
 
@@ -82,6 +84,10 @@ class WordTokens:
     @staticmethod
     def _words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         kinds = KINDS[block.data]
+        # Two-byte letters from U+00C0 to U+00FF; 0xC3 0x97 and 0xC3 0xB7 are signs.
+        lead = np.flatnonzero(block.data[:-1] == 0xC3)
+        lead = lead[(block.data[lead + 1] != 0x97) & (block.data[lead + 1] != 0xB7)]
+        kinds[lead] = kinds[lead + 1] = LETTER
         fresh = np.ones(len(kinds), bool)
         # Differing kinds part two words unless one of them is OTHER and none is GAP.
         a, b = kinds[:-1], kinds[1:]
@@ -111,12 +117,24 @@ class WordTokens:
             left, slots = left[on], (slots[on] + 1) % TABLE
         return found
 
+    def _word_ids(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of some words in order, and how many belong to each."""
+        # Words of letters alone can share a line, where each gives one word again,
+        # unless a letter changes its kind in lower case.
+        if all(map(str.isalpha, words)):
+            line = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+            if line.word_ids and line.word_ids[-1] == len(words) - 1:
+                return line.ids, np.bincount(line.word_ids)
+        each = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return each.ids, np.bincount(np.array(each.word_ids, np.int64), minlength=len(words))
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        order = sorted(range(len(words)), key=lambda i: words[i].isalpha())
+        hashes, words = hashes[order], [words[i] for i in order]
+        ids, sizes = zip(*(self._word_ids(words[i:i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)))
         places = np.arange(len(words), dtype=np.int32) + len(self.begins) - 1
-        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
+        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(np.concatenate(sizes))])
+        self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(ids)), np.uint32)])
         left, slots = np.arange(len(hashes)), (hashes & np.uint64(TABLE - 1)).astype(np.int64)
         while len(left):
             free = np.flatnonzero(self.keys[slots] == 0)

@@ -1,0 +1,104 @@
+"""Benchmark passages, licenses, page texts and URL rules."""
+
+import random
+
+import pytest
+
+from corpus_rows import no_docs, odd_docs
+from tickerlake.llm.decontamination import benchmark_passages, passage_distance
+from tickerlake.llm.html import main_text, page_blocks
+from tickerlake.llm.licenses import CUES, NOTICES, license_notices
+from tickerlake.llm.urls import judge_urls
+
+WORDS = [f"w{i}" for i in range(400)]
+
+
+def best_distance(item, passage):
+    """Edit distance of ``item`` to the best part of ``passage``, by the full table."""
+    before = [0] * (len(passage) + 1)
+    for i, x in enumerate(item, 1):
+        row = [i]
+        for j, y in enumerate(passage, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        before = row
+    return min((d, end) for end, d in enumerate(before))
+
+
+def test_passage_distance_equals_the_full_table():
+    rng = random.Random(1)
+    for _ in range(500):
+        item, passage = ([rng.choice([b"a", b"b", b"c"]) for _ in range(n)] for n in (rng.randint(1, 9), rng.randint(0, 20)))
+        assert passage_distance(item, passage) == best_distance(item, passage)
+
+
+def test_leaks_are_found_and_clean_documents_left_alone(spark):
+    rng = random.Random(7)
+    items = [[rng.choice(WORDS) for _ in range(rng.randint(14, 60))] for _ in range(40)]
+    docs, leaks, edited = [], set(), set()
+    for i in range(400):
+        text = [rng.choice(WORDS) for _ in range(rng.randint(0, 300))]
+        if i % 4 == 0:
+            item = list(items[i % 40])
+            if i % 8 == 0:
+                for place in rng.sample(range(len(item)), len(item) // 10):
+                    item[place] = "changed"
+            (edited if i % 8 == 0 else leaks).add((i, i % 40))
+            at = rng.randint(0, len(text))
+            text[at:at] = item
+        docs.append((i, ", ".join(text).upper()))
+    benchmark = spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate(items)] + [(90, None), (91, ""), (92, "w1 w2")], "item_id long, text string")
+    found = benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    pairs = {(r.doc_id, r.item_id) for r in found}
+    assert leaks <= pairs <= leaks | edited and len(pairs & edited) >= 0.9 * len(edited)
+    assert {r.edits for r in found if (r.doc_id, r.item_id) in leaks} == {0}
+
+
+def test_no_benchmark_and_odd_documents(spark, odd_docs, no_docs):
+    benchmark = spark.createDataFrame([(1, " ".join(f"word{i}" for i in range(100, 130)))], "item_id long, text string")
+    assert [r.doc_id for r in benchmark_passages(odd_docs, benchmark).collect()] == [7]
+    assert benchmark_passages(odd_docs, benchmark.limit(0)).count() == 0
+    assert benchmark_passages(no_docs, benchmark).count() == 0
+
+
+def test_every_notice_is_found(spark, odd_docs):
+    assert all(CUES.search(t.encode()) for texts in NOTICES.values() for t in texts)
+    texts = [(name, "Some words\n" + t.replace(" of ", "\nof ") + "\nand more words") for name, ts in NOTICES.items() for t in ts]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in license_notices(docs).collect()}
+    assert [found[i].license for i in range(len(texts))] == [name for name, _ in texts]
+    assert all(r.similarity == 1 and not r.missing and not r.added for r in found.values())
+    assert license_notices(odd_docs).count() == 0
+
+
+def test_changed_wording_is_reported(spark):
+    docs = spark.createDataFrame([(1, "This work was licensed under the GNU General Public License, version 3."),
+                                  (2, "A driving license is needed with permission.")], "doc_id long, text string")
+    row, = license_notices(docs).collect()
+    assert (row.doc_id, row.missing, row.added) == (1, ["is"], ["was"])
+
+
+def test_page_blocks():
+    page = """<title>t</title><nav>n</nav><header>h</header><article><header><h1>T&amp;U</h1></header>
+        <p>one <b>t</b>wo<br>three<p>four</p><!-- <p>no</p> --><div class="comments"><p>c</div>
+        <script>if (a < b) "</p>"</script>five <img alt="a>b"> 1 < 2 &am"""
+    assert [t for _, t in page_blocks(page)] == ["T&U", "one two three", "four", "five 1 < 2 &am"]
+
+
+def test_repeated_branches_go_and_articles_stay(spark):
+    pages = [(i, "http://a.example/x", f"<body><div class='x{i}'>Buy {i % 3}</div><div id=main><p>Text {i}</p><p>More {i}</p>")
+             for i in range(60)] + [(100, None, None), (101, "http://b.example", ""), (102, None, "<article>same</article>")]
+    found = {r.page_id: r for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[i].text == f"Text {i}\n\nMore {i}" for i in range(60))
+    assert [(found[i].text, found[i].n_chars) for i in (100, 101, 102)] == [("", 0), ("", 0), ("same", 4)]
+
+
+@pytest.mark.parametrize("url, want", [
+    (None, ("", "", None, "allow")), ("a.net/", ("", "", None, "allow")), ("http://A.Net", ("a.net", "", None, "allow")),
+    ("x://net/?q", ("net", "/", "net/", "block")), ("http://xnet/", ("xnet", "/", None, "allow")),
+    ("http://b.ok.net/en#/", ("b.ok.net", "/en", "ok.net/e", "allow")), ("http://ok.net/d", ("ok.net", "/d", "net/", "block"))])
+def test_url_rules(spark, url, want):
+    rules = spark.sql("SELECT * FROM VALUES ('NET', '/', 'block'), ('ok.net', '/e', 'allow') AS r (host, path, verdict)")
+    pages = spark.createDataFrame([(1, url, "h")], "page_id long, url string, host string")
+    assert tuple(judge_urls(pages, rules).first())[1:] == want
+    assert judge_urls(pages, rules.limit(0)).first().verdict == "allow"

@@ -24,9 +24,9 @@ from .storage import written
 from .urls import url_host
 
 # Elements that hold no text of the page itself, by their meaning in HTML.
-SILENT = frozenset("""script style noscript template svg math iframe object canvas audio video head nav footer aside
+SILENT = frozenset("""script style noscript template svg math iframe object canvas audio video head title nav footer aside
     form button select textarea datalist menu dialog""".split())
-RAW = frozenset(["script", "style", "textarea", "noscript", "template", "iframe"])
+RAW = frozenset(["script", "style", "title", "textarea", "noscript", "template", "iframe"])
 BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1
     h2 h3 h4 h5 h6 header hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())

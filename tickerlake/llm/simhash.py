@@ -32,19 +32,22 @@ PIECE_BYTES = 1 << 22
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 
 
-def _word_pieces(text: bytes, carried: int) -> Iterator[list[bytes]]:
-    """The words of a text, by pieces of a few megabytes that each repeat the last
-    ``carried`` words before them."""
-    begin, last = 0, []
+def _word_pieces(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """The words of a text, by pieces of a few megabytes that each begin with the last
+    words before them, so that every shingle lies in one piece. Only a text with fewer
+    words than a shingle gives a shorter piece."""
+    begin, words, whole = 0, [], False
     while begin < len(text):
         end = begin + PIECE_BYTES
         while end < len(text) and text[end] not in WHITE_SPACE:
             end += 1
-        some = text[begin:end].split()
-        if some:
-            yield last + some
-            last = (last + some)[-carried:] if carried else []
+        words += text[begin:end].split()
+        if len(words) >= shingle_words:
+            yield words
+            words, whole = words[len(words) - shingle_words + 1:], True
         begin = end
+    if words and not whole:
+        yield words
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
@@ -54,9 +57,7 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
     words than a shingle make one shingle; no word gives 0.
     """
     ones, total = np.zeros(64, np.int64), 0
-    for words in _word_pieces(text.lower(), shingle_words - 1):
-        if total and len(words) < shingle_words:
-            continue
+    for words in _word_pieces(text.lower(), shingle_words):
         joined = b" ".join(words)
         ends = [e + i for i, e in enumerate(accumulate(map(len, words)))]
         starts = [0, *[e + 1 for e in ends[:-1]]]

@@ -23,21 +23,23 @@ from .storage import written
 # Characters of a word's opening, which stands for its inflected forms.
 OPENING = 4
 BLOCK_EXAMPLES = 64
+# How many times more often toxic texts must hold a term than others.
+TELLING = 4
+# Blocks opened at first; each further look opens four times as many.
+FIRST_BLOCKS = 4
 
 
 class ExampleIndex(NamedTuple):
     """Labelled examples in order of their labels and vectors.
 
-    Term t's postings are ``rows`` and ``values`` from ``begins[t, b]`` to
-    ``begins[t, b + 1]`` for block b; ``greatest[t, b]`` is its largest value there.
+    ``postings[t, b]`` holds the values of term t for the examples of block b, and
+    ``greatest[t, b]`` the largest of them.
     """
 
     ids: np.ndarray
     toxic: np.ndarray
     weights: np.ndarray
-    begins: np.ndarray
-    rows: np.ndarray
-    values: np.ndarray
+    postings: np.ndarray
     greatest: np.ndarray
     idf: np.ndarray
     plain_score: float
@@ -52,8 +54,8 @@ def term_hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def telling_terms(sample: DataFrame, terms: int, least_texts: int) -> np.ndarray:
-    """Up to ``terms`` hashes of terms that toxic texts of ``sample`` (text, label) hold more
-    often than the rest, by chi-square; one must occur in ``least_texts`` different texts."""
+    """Up to ``terms`` hashes of terms that toxic texts of ``sample`` (text, label) hold
+    TELLING times as often as the rest, the first by chi-square; one must occur in ``least_texts`` different texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column("label").to_numpy(zero_copy_only=False) == 1
@@ -74,7 +76,7 @@ def telling_terms(sample: DataFrame, terms: int, least_texts: int) -> np.ndarray
     a, b = F.col("a"), F.col("n") - F.col("a")
     chi = (F.lit(float(clean + toxic)) * F.pow(a * clean - b * toxic, 2)
            / (F.col("n") * (clean + toxic - F.col("n")) * float(clean) * toxic))
-    best = counts.where((F.col("n") >= least_texts) & (F.col("n") < clean + toxic) & (a * clean > b * toxic)) \
+    best = counts.where((F.col("n") >= least_texts) & (F.col("n") < clean + toxic) & (a * clean > TELLING * b * toxic)) \
         .select("term", chi.alias("chi")).where("chi > 30").orderBy(F.desc("chi"), "term").limit(terms)
     return np.sort(np.array([r["term"] for r in best.collect()], np.int64).view(np.uint64))
 
@@ -120,38 +122,36 @@ def index_examples(examples: list[tuple[object, np.ndarray, np.ndarray, int, flo
     # Like examples share blocks, so the blocks' greatest weights say more.
     full = sorted((e for e in examples if len(e[1])), key=lambda e: (e[3], list(e[1]), str(e[0])))
     count = (len(full) + BLOCK_EXAMPLES - 1) // BLOCK_EXAMPLES
-    vectors = [unit_vector(e[1], e[2], idf) for e in full]
-    terms = np.concatenate([e[1] for e in full] or [np.empty(0, int)]).astype(int)
-    rows = np.repeat(np.arange(len(full)), [len(e[1]) for e in full]).astype(int)
-    values = np.concatenate(vectors or [np.empty(0)])
-    order = np.lexsort((rows, terms))
-    terms, rows, values = terms[order], rows[order], values[order]
-    cells = terms * count + rows // BLOCK_EXAMPLES
-    begins = np.searchsorted(cells, np.arange(len(idf) * count + 1))
-    greatest = np.zeros(len(idf) * count)
-    np.maximum.at(greatest, cells, values)
-    ends = np.stack([begins[:-1], begins[1:]], axis=-1).reshape(len(idf), count, 2)
+    postings = np.zeros((len(idf), count * BLOCK_EXAMPLES))
+    for i, (_, terms, counts, *_) in enumerate(full):
+        postings[terms, i] = unit_vector(terms, counts, idf)
+    postings = postings.reshape(len(idf), count, BLOCK_EXAMPLES)
     return ExampleIndex(np.array([e[0] for e in full], object), np.array([e[3] for e in full], float),
-                        np.array([e[4] for e in full], float), ends, rows, values,
-                        greatest.reshape(len(idf), count), idf, plain_score)
+                        np.array([e[4] for e in full], float), postings,
+                        postings.max(axis=2) if full else np.zeros((len(idf), 0)), idf, plain_score)
 
 
 def nearest(index: ExampleIndex, terms: np.ndarray, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` examples of greatest cosine above 0 and their cosines, exactly; equal ones
     in index order."""
     bounds = vector @ index.greatest[terms]
-    found, cosines = np.empty(0, int), np.empty(0)
-    for block in np.argsort(-bounds, kind="stable"):
-        if bounds[block] <= 0 or len(found) == k and bounds[block] < cosines[-1] - 1e-12:
-            break
-        sums = np.zeros(BLOCK_EXAMPLES)
-        for (a, b), value in zip(index.begins[terms, block], vector):
-            sums[index.rows[a:b] - block * BLOCK_EXAMPLES] += value * index.values[a:b]
-        some = np.flatnonzero(sums)
-        found = np.concatenate([found, some + block * BLOCK_EXAMPLES])
-        cosines = np.concatenate([cosines, sums[some]])
-        order = np.lexsort((found, -np.round(cosines, 12)))[:k]
-        found, cosines = found[order], cosines[order]
+    order = np.argsort(-bounds, kind="stable")
+    order = order[bounds[order] > 0]
+    found, cosines, opened, some = np.empty(0, int), np.empty(0), 0, FIRST_BLOCKS
+    while opened < len(order) and (len(found) < k or bounds[order[opened]] >= cosines[-1] - 1e-12):
+        part = order[opened:opened + some]
+        if len(found) == k:
+            part = part[bounds[part] >= cosines[-1] - 1e-12]
+        sums = np.tensordot(vector, index.postings[terms[:, None], part], 1).ravel()
+        places = (part[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).ravel()
+        opened, some = opened + len(part), 4 * some
+        if len(sums) > k:
+            high = sums >= np.partition(sums, -k)[-k] - 1e-12
+            sums, places = sums[high], places[high]
+        found = np.concatenate([found, places[sums > 0]])
+        cosines = np.concatenate([cosines, sums[sums > 0]])
+        best = np.lexsort((found, -np.round(cosines, 12)))[:k]
+        found, cosines = found[best], cosines[best]
     return found, cosines
 
 

@@ -17,7 +17,7 @@ from tickerlake.operators.returns import ANALYTICS_CTES_SQL
 from tickerlake.session import sized_broadcast
 
 
-def _span_days(keyed: DataFrame) -> DataFrame:
+def span_days(keyed: DataFrame) -> DataFrame:
     """Every calendar day between each symbol's first and last bar."""
     spans = keyed.groupBy("symbol").agg(F.min("trade_date").alias("_first"), F.max("trade_date").alias("_last"))
     return spans.select("symbol", F.explode(F.sequence("_first", "_last")).alias("day"))
@@ -33,7 +33,7 @@ def calendar_filled_closes(latest: DataFrame, exchange_days: DataFrame) -> DataF
     bar follows it, and otherwise takes the last bar carried so far.
     """
     open_days = sized_broadcast(exchange_days.where(F.col("is_open")).select("day"))
-    calendar = (_span_days(latest).join(open_days, "day", "inner")
+    calendar = (span_days(latest).join(open_days, "day", "inner")
                 .select("symbol", "day", F.lit(None).cast("double").alias("close"), F.lit(False).alias("_bar")))
     bars = latest.select("symbol", F.col("trade_date").alias("day"), "close", F.lit(True).alias("_bar"))
     stacked = calendar.unionByName(bars)
@@ -54,7 +54,7 @@ def trading_calendar_gaps(bars: DataFrame, exchange_days: DataFrame) -> DataFram
              .select("symbol", F.col("trade_date").alias("day")).distinct())
     calendar = sized_broadcast(exchange_days.select("day", "is_open"))
     open_days = calendar.where(F.col("is_open")).select("day")
-    missing = (_span_days(keyed.withColumnRenamed("day", "trade_date")).join(open_days, "day", "inner")
+    missing = (span_days(keyed.withColumnRenamed("day", "trade_date")).join(open_days, "day", "inner")
                .join(keyed, ["symbol", "day"], "left_anti")
                .withColumn("kind", F.lit("missing_bar")))
     closed = (keyed.join(calendar, "day", "left")

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import year_of
+from tickerlake.operators.calendar import span_days
 from tickerlake.operators.metadata import attach_industry
-from tickerlake.session import sized_broadcast
 from tickerlake.operators.returns import ANALYTICS_CTES_SQL
 
 
@@ -163,25 +163,16 @@ def delivery_by_industry(latest: DataFrame, companies: DataFrame) -> DataFrame:
     return agg.withColumn("delivery_share", F.try_divide(F.col("delivered"), F.col("traded")))
 
 
-def open_day_counts(exchange_days: DataFrame) -> DataFrame:
-    """Running number of open exchange days up to and including each calendar
-    day. The calendar has one row per day, a fixed size for any data volume."""
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (exchange_days.select("day", "is_open")
-            .withColumn("open_upto", F.sum(F.col("is_open").cast("long")).over(w)))
-
-
 def symbol_lifespans(latest: DataFrame, exchange_days: DataFrame) -> DataFrame:
     """First and last trading day, bar count and calendar coverage per symbol."""
     spans = latest.groupBy("symbol").agg(F.min("trade_date").alias("first_date"),
                                          F.max("trade_date").alias("last_date"),
                                          F.count(F.lit(1)).alias("bars"))
-    counts = sized_broadcast(open_day_counts(exchange_days))
-    first = counts.select(F.col("day").alias("first_date"),
-                          (F.col("open_upto") - F.col("is_open").cast("long")).alias("_before"))
-    last = counts.select(F.col("day").alias("last_date"), F.col("open_upto").alias("_upto"))
-    joined = spans.join(first, "first_date", "left").join(last, "last_date", "left")
-    open_days = F.coalesce(F.col("_upto") - F.col("_before"), F.lit(0)).cast("long")
+    open_dates = exchange_days.where(F.col("is_open")).select("day")
+    counts = span_days(latest).join(open_dates, "day").groupBy(F.col("symbol").alias("_symbol")) \
+        .agg(F.count(F.lit(1)).alias("_open"))
+    joined = spans.join(counts, F.col("symbol").eqNullSafe(F.col("_symbol")), "left")
+    open_days = F.coalesce(F.col("_open"), F.lit(0)).cast("long")
     return joined.select(
         "symbol", "first_date", "last_date", "bars", open_days.alias("open_days"),
         F.when(open_days != 0, F.try_divide(F.col("bars"), open_days)).alias("coverage"))

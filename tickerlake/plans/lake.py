@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import year_of
 from tickerlake.session import unique_name
-from tickerlake.sources.sinks import refuse_nested
+from tickerlake.sources.sinks import move_table, refuse_nested
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -37,24 +37,14 @@ def compact(spark: SparkSession, source_dir: str, target_root: str, table: str |
     ``input size / target_file_bytes`` files partitioned by ``year``, in a
     new folder under ``target_root``; when ``table`` is given, point that
     catalog table at the new folder once it is complete. Returns the folder."""
-    refuse_nested(target_root, source_dir)
+    out = f"{target_root.rstrip('/')}/{unique_name('compacted')}"
+    refuse_nested(out, source_dir)
     rows = spark.read.option("recursiveFileLookup", "true").parquet(source_dir)
     files = max(1, math.ceil(input_bytes(spark, source_dir) / target_file_bytes))
-    out = f"{target_root.rstrip('/')}/{unique_name('compacted')}"
     keyed = rows.withColumn("year", year_of(F.col(date_col)))
     order = [F.col("year").asc_nulls_first(), F.col("symbol").asc_nulls_first(), F.col(date_col).asc_nulls_first()]
     (keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy("year").parquet(out))
     if table:
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{out}'")
-            spark.sql(f"MSCK REPAIR TABLE {table}")
-            spark.catalog.refreshTable(table)
-        else:
-            spark.catalog.createTable(table, path=out, source="parquet")
-            spark.sql(f"MSCK REPAIR TABLE {table}")
+        move_table(spark, table, out, ["year"])
     return out
-
-
-def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder)

@@ -8,6 +8,7 @@ rerun read its own output.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,14 @@ def _norm(path: str) -> str:
 
 
 def refuse_nested(target: str, *sources: str) -> None:
-    """Fail when ``target`` is one of ``sources`` or lies inside one."""
+    """Fail when ``target`` is one of ``sources``, lies inside one or holds one."""
     t = _norm(target)
     for source in sources:
         s = _norm(source)
         if t == s or t.startswith(s + "/"):
             raise ValueError(f"output {target} lies inside the input {source}")
+        if s.startswith(t + "/"):
+            raise ValueError(f"output {target} holds the input {source}")
 
 
 def _check_mode(mode: str) -> str:
@@ -41,14 +44,11 @@ def _check_mode(mode: str) -> str:
 
 
 def _input_roots(df: DataFrame) -> list[str]:
-    """Folders a write must stay out of: the common folder of the frame's
-    input files (the table root when a whole table is read)."""
-    import os.path
+    """Folders a write must stay out of: those of the frame's input files, or
+    the table's own where they lie in its partitions (``column=value``)."""
     from urllib.parse import unquote
-    files = [unquote(_norm(f)) for f in df.inputFiles()]
-    if not files:
-        return []
-    return [os.path.commonpath([os.path.dirname(f) for f in files])]
+    folders = (unquote(_norm(f)).rpartition("/")[0] for f in df.inputFiles())
+    return sorted({re.split(r"/[^/=]+=", folder, maxsplit=1)[0] for folder in folders})
 
 
 def write_lake_table(df: DataFrame, lake_root: str, dataset: str, name: str,
@@ -105,20 +105,36 @@ def publish_table(df: DataFrame, table: str, mode: str = "errorifexists",
     if exists and mode == "ignore":
         return
     if exists and mode == "append":
-        df.write.insertInto(table)
+        # insertInto goes by position; a partitioned table has its partition columns last.
+        df.select(*[f"`{c}`" for c in spark.table(table).columns]).write.insertInto(table)
         return
     folder = f"{location_root.rstrip('/')}/{unique_name(table.replace('.', '_'))}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    if exists:
+    move_table(spark, table, folder, partition_by)
+
+
+def move_table(spark: SparkSession, table: str, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Make ``table`` name the Parquet files in ``folder``, whether or not it exists.
+
+    Every partition of a table keeps a location of its own, so a partitioned one is
+    registered anew; only external tables are, whose files stay when the name goes.
+    """
+    exists = spark.catalog.tableExists(table)
+    partitioned = bool(partition_by) or exists and any(c.isPartition for c in spark.catalog.listColumns(table))
+    if exists and not partitioned:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=folder, source="parquet")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {table}")
+        return
+    if exists:
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table; publish it without location_root")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
 def save_with_connector(df: DataFrame, fmt: str, mode: str = "errorifexists", **options: str) -> None:

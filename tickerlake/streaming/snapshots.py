@@ -10,7 +10,7 @@ reader by the log always sees complete versions, and a failed batch leaves
 the previous ones readable.
 
 Replays are harmless: a retried micro-batch with the same id merges against
-the versions older than itself again and rewrites the same folders, and
+the versions older than itself again and writes new folders, and
 merging rows that are already present changes nothing because the merge
 keeps one greatest version per key.
 """
@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlake.session import unique_name
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("bucket", T.StringType()),
@@ -39,7 +41,9 @@ def _log_dir(table_dir: str) -> str:
 def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(_log_dir(table_dir))
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
@@ -102,8 +106,8 @@ def upsert(batch: DataFrame, batch_id: int, table_dir: str, key: Sequence[str],
                     .withColumn("tl_bucket", bucket.cast("string")))
             merged = base.unionByName(incoming)
         merged = keep_greatest(merged, [*key, "tl_bucket"], order)
-        out = f"{table_dir.rstrip('/')}/v={batch_id:012d}"
-        merged.write.mode("overwrite").partitionBy("tl_bucket").parquet(out)
+        out = f"{table_dir.rstrip('/')}/{unique_name(f'v={batch_id:012d}')}"
+        merged.write.mode("errorifexists").partitionBy("tl_bucket").parquet(out)
         entries = [(int(batch_id), b, f"{out}/tl_bucket={b}", watermark) for b in touched]
         spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_dir(table_dir))
     finally:

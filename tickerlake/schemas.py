@@ -100,26 +100,6 @@ EXPECTED_PRICE_TYPES = [
     ("DeliverableVolume", "int64"), ("PercentDeliverable", "double"),
 ]
 
-# Declared schema of the one-off repair job: text date, FLOAT prices, INT volume,
-# and the underscore spellings of three headers.
-DECLARED_PRICE_SCHEMA = T.StructType([
-    T.StructField("Date", T.StringType()),
-    T.StructField("Symbol", T.StringType()),
-    T.StructField("Series", T.StringType()),
-    T.StructField("Prev_Close", T.FloatType()),
-    T.StructField("Open", T.FloatType()),
-    T.StructField("High", T.FloatType()),
-    T.StructField("Low", T.FloatType()),
-    T.StructField("Last", T.FloatType()),
-    T.StructField("Close", T.FloatType()),
-    T.StructField("VWAP", T.FloatType()),
-    T.StructField("Volume", T.IntegerType()),
-    T.StructField("Turnover", T.FloatType()),
-    T.StructField("Trades", T.FloatType()),
-    T.StructField("Deliverable_Volume", T.FloatType()),
-    T.StructField("_Deliverable", T.FloatType()),
-])
-
 # Published table, compact profile: the 19 columns and their narrow types.
 COMPACT_COLUMNS = [
     ("Row_number", "int"), ("Year", "int"),

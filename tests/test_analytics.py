@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, duck, tables_dir
-from tickerlake.operators import calendar, dashboards, market, returns, similarity, versions
+from tickerlake.operators import (calendar, cases, dashboards, market, momentum, returns, salaries, similarity,
+                                  versions)
+from tickerlake.operators.bars import latest_bars
 from tickerlake.operators.returns import ANALYTICS_CTES_SQL
-from tickerlake.plans import jobs
+from tickerlake.plans import history, jobs
+from tickerlake.sources import listing
 
 CASES = [
     (jobs.daily_returns, returns.DAILY_RETURNS_SQL),
@@ -42,6 +45,13 @@ CASES = [
     (jobs.similar_periods, similarity.SIMILAR_PERIODS_SQL),
     (jobs.history_diff, versions.HISTORY_DIFF_SQL),
     (jobs.merge_bars_into_history, versions.MERGED_HISTORY_SQL),
+    (jobs.momentum_backtest, momentum.MOMENTUM_BACKTEST_SQL),
+    (jobs.similar_period_outlook, similarity.SIMILAR_PERIOD_OUTLOOK_SQL),
+    (jobs.country_case_trend, cases.COUNTRY_CASE_TREND_SQL),
+    (jobs.pandemic_market_weeks, cases.PANDEMIC_MARKET_WEEKS_SQL),
+    (jobs.salary_benchmarks, salaries.SALARY_BENCHMARKS_SQL),
+    (jobs.landing_reconciliation, listing.LANDING_RECONCILIATION_SQL),
+    (jobs.stock_history_partitioned, history.PUBLISHED_HISTORY_WIDE_SQL),
 ]
 
 
@@ -111,3 +121,24 @@ def test_merge_twice_changes_nothing(spark):
     assert twice.where(F.col("action") != "unchanged").count() == 0
     cols = ["symbol", "trade_date", "close", "volume", "landed_at"]
     assert twice.select(*cols).exceptAll(history).count() == 0
+
+
+def test_tied_versions_are_the_same_for_every_caller(spark):
+    """Made-up bars that tie on landing time, close and volume."""
+    bars = spark.sql("""SELECT 'A' AS symbol, date'2020-01-02' AS trade_date, series, 1.0D AS open, high, 5.0D AS close,
+                        10L AS volume, timestamp'2020-01-03 00:00:00' AS landed_at
+                        FROM VALUES ('BE', 9.0D), ('EQ', 7.0D) AS t(series, high)""")
+    assert latest_bars(bars).first().high == latest_bars(bars, ["high"]).first().high == 7.0
+
+
+def test_odd_country_names_and_missed_days(spark):
+    """Made-up reports: spellings of one country, a missed day and a correction."""
+    reports = spark.sql("""SELECT region_code, country, date(day) AS report_date, confirmed, 0L AS deaths,
+                           timestamp'2020-03-09 00:00:00' AS updated_at FROM VALUES
+                           (1L, 'C\u00f4te', '2020-03-01', 5L), (1L, 'CO\u0302TE\u00a0', '2020-03-03', 4L),
+                           (2L, ' c\u00f4te', '2020-03-02', 10L), (2L, 'c\u00f4te', '2020-03-03', null)
+                           AS t(region_code, country, day, confirmed)""")
+    rows = cases.country_case_trend(reports).orderBy("report_date").collect()
+    assert {r.country for r in rows} == {"c\u00f4te"}
+    assert [(r.regions, r.confirmed, r.new_confirmed, r.new_confirmed_7d) for r in rows] == [
+        (1, 5, 5, 5), (1, 15, 10, 15), (2, 14, -1, 14)]

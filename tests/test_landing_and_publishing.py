@@ -1,13 +1,19 @@
 """Reruns and changed inputs of the jobs that land files and publish tables."""
 
 import os
+import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from conftest import plan_of, tables_dir
 from tickerlake.operators.dashboards import symbol_lifespans
+from tickerlake.plans import jobs
+from tickerlake.session import warehouse_dir
 from tickerlake.sources.csv import csv_headers, csv_to_parquet
-from tickerlake.sources.sinks import publish_table, refuse_nested, write_lake_table
+from tickerlake.sources.parquet import _open_path, arrow_uri
+from tickerlake.sources.sinks import publish_table, refuse_nested, save_with_connector, write_lake_table
 from tickerlake.streaming.jobs import landing_stream
 
 
@@ -83,3 +89,42 @@ def test_open_days_of_a_span_whose_ends_the_calendar_lacks(spark):
     bars = spark.sql("SELECT 'A' AS symbol, explode(sequence(date'2020-01-01', date'2020-01-04')) AS trade_date")
     days = spark.sql("SELECT explode(sequence(date'2020-01-02', date'2020-01-03')) AS day, true AS is_open")
     assert symbol_lifespans(bars, days).first().open_days == 2
+
+
+def test_a_year_is_read_from_its_own_partition(spark):
+    table = f"history_{uuid.uuid4().hex[:8]}"
+    rows = jobs.stock_history_partitioned(spark, tables_dir("odd"), table=table)
+    last = rows.agg(F.max("Year")).first()[0]
+    year = rows.where(F.col("Year") == last)
+    assert year.count() > 0
+    assert re.search(rf"PartitionFilters: \[.*Year#\d+ = {last}", plan_of(year))
+    with pytest.raises(ValueError, match="exists"):
+        jobs.stock_history_partitioned(spark, tables_dir("odd"), table=table)
+
+
+def test_a_failed_merge_leaves_the_previous_history(spark):
+    table = f"bar_history_{uuid.uuid4().hex[:8]}"
+    before = jobs.merge_bars_into_history(spark, tables_dir("odd"), table=table).count()
+    broken = spark.table(table).withColumn("close", F.raise_error(F.lit("disk full")).cast("double"))
+    with pytest.raises(Exception, match="disk full"):
+        publish_table(broken, table, "overwrite", warehouse_dir(spark))
+    assert spark.table(table).count() == before
+    assert jobs.merge_bars_into_history(spark, tables_dir("odd"), table=table).count() == before
+
+
+def test_connectors_obey_the_save_mode(spark, scratch_dir):
+    rows, table = spark.range(3), f"{scratch_dir}/published"
+    assert save_with_connector(rows, "orc", table).count() == 3
+    with pytest.raises(Exception, match="exists"):
+        save_with_connector(rows, "orc", table)
+    assert save_with_connector(rows, "orc", table, "append").count() == 6
+    assert save_with_connector(rows, "orc", table, "overwrite").count() == 3
+    with pytest.raises(ValueError, match="no_such_warehouse"):
+        save_with_connector(rows, "no_such_warehouse", table)
+
+
+def test_storage_schemes_of_footers():
+    assert arrow_uri("s3a://bucket/folder/a.parquet") == "s3://bucket/folder/a.parquet"
+    assert arrow_uri("hdfs://host/a.parquet") == "hdfs://host/a.parquet"
+    with pytest.raises(ValueError, match="nowhere"):
+        _open_path("nowhere://bucket/a.parquet")

@@ -3,25 +3,16 @@ selections reach the scans, and that no Python runs in the relational jobs."""
 
 from __future__ import annotations
 
-import contextlib
-import io
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import tables_dir
+from conftest import plan_of, tables_dir
 from tickerlake.plans import jobs
 from tickerlake.sources import parquet
 
 
-def plan_of(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    return out.getvalue()
-
-
 def overview(df) -> str:
     text = plan_of(df)
     return text.split("\n\n", 1)[0]
@@ -72,7 +63,7 @@ def test_metadata_join_is_a_checked_broadcast(spark):
     assert text.count("Exchange") - text.count("BroadcastExchange") == 0
 
 
-def test_current_bars_read_only_used_columns(spark):
+def test_current_bars_read_no_more_than_decides_their_version(spark):
     text = plan_of(jobs.rolling_volatility(spark, tables_dir("odd")))
     read = text[text.index("ReadSchema"):].split("\n", 1)[0]
-    assert read == "ReadSchema: struct<symbol:string,trade_date:date,close:double,volume:bigint,landed_at:timestamp>"
+    assert "landed_at" in read and "pct_deliverable" in read and "source_file" not in read

@@ -21,34 +21,34 @@ INT_MAX = 2_147_483_647
 
 def version_order(df: DataFrame) -> Column:
     """A struct whose maximum is the current version of a bar: greatest
-    landed_at, then greatest close, then greatest volume; the remaining
-    columns only make the choice deterministic."""
-    rest = [c for c in df.columns if c not in KEY]
+    landed_at, then greatest close, then greatest volume, then the greatest
+    value of each remaining column in table order."""
+    values = [c for c in BAR_VALUE_COLUMNS if c in df.columns]
+    rest = [c for c in df.columns if c not in {*KEY, *values}]
     return F.struct(
         F.col("landed_at").alias("_landed_at"),
         F.col("close").alias("_close"),
         F.col("volume").alias("_volume"),
-        F.struct(*rest).alias("_row"),
+        F.struct(*values, *rest).alias("_row"),
     )
 
 
-ORDER_COLUMNS = ["landed_at", "close", "volume"]
-
-
 def latest_bars(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One current version per (symbol, trade_date); rows with a NULL symbol
     or trade_date are left out. Symbols compare as stored.
 
-    With ``columns``, only those bar columns (besides the key and the
-    version order) are carried, so the scan reads nothing else; rows that
-    tie on the version order are then told apart by the carried columns.
+    ``columns`` selects bar columns to return besides the key, landed_at,
+    close and volume. Every value column takes part in the choice, so all
+    callers see the same version of a bar.
     """
-    if columns is not None:
-        keep = [c for c in bars.columns if c in {*KEY, *ORDER_COLUMNS, *columns}]
-        bars = bars.select(*keep)
     keyed = bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+    if columns is None:
+        kept = [c for c in bars.columns if c not in KEY]
+    else:
+        kept = [c for c in bars.columns if c in {"landed_at", "close", "volume", *columns}]
+        keyed = keyed.select(*[c for c in bars.columns if c in {*KEY, *BAR_VALUE_COLUMNS, *kept}])
     picked = keyed.groupBy(*KEY).agg(F.max(version_order(keyed)).alias("_v"))
-    return picked.select(*KEY, "_v._row.*")
+    return picked.select(*KEY, *[f"_v._row.{c}" for c in kept])
 
 
 def dedupe_bars(bars: DataFrame) -> DataFrame:
@@ -114,14 +114,10 @@ def quarantine_bad_bars(bars: DataFrame) -> DataFrame:
             .withColumn("clean", F.size("reasons") == 0))
 
 
-def write_quarantine(bars: DataFrame, clean_path: str, quarantine_path: str,
-                     mode: str = "errorifexists") -> None:
-    """Write clean rows to the lake and failing rows, with their reasons, to a
-    quarantine table. The rule check runs once per row in each write's scan."""
+def split_bad_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean bars as they are, and failing ones with the sorted list of their reasons."""
     checked = bars.withColumn("reasons", bar_rule_failures(bars))
-    (checked.where(F.size("reasons") == 0).drop("reasons")
-     .write.mode(mode).parquet(clean_path))
-    checked.where(F.size("reasons") > 0).write.mode(mode).parquet(quarantine_path)
+    return checked.where(F.size("reasons") == 0).drop("reasons"), checked.where(F.size("reasons") > 0)
 
 
 def trading_day_number(bars: DataFrame) -> DataFrame:

@@ -100,8 +100,9 @@ def prev_close_breaks(latest: DataFrame, tolerance: float = 0.005) -> DataFrame:
                     F.try_divide(F.col("prev_close"), F.col("actual_prev")).alias("ratio")))
 
 
-def split_adjusted_close(latest: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """Closes back-adjusted by the product of every later adjustment factor.
+def with_adjusted_close(latest: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Add factor_after and adj_close: closes back-adjusted by the product of every later
+    adjustment factor.
 
     An event is a break (see :func:`prev_close_breaks`) with a positive
     stated previous close; its factor is prev_close / actual_prev. The
@@ -112,10 +113,16 @@ def split_adjusted_close(latest: DataFrame, tolerance: float = 0.005) -> DataFra
     factor = F.when(is_event, F.try_divide(F.col("prev_close"), F.col("actual_prev"))).otherwise(F.lit(1.0))
     later = (Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    return (rets.withColumn("_factor", factor)
-            .withColumn("factor_after", F.coalesce(F.product("_factor").over(later), F.lit(1.0)))
-            .select("symbol", "trade_date", "close", "factor_after",
-                    (F.col("close") * F.col("factor_after")).alias("adj_close")))
+    adjusted = (rets.withColumn("_factor", factor)
+                .withColumn("factor_after", F.coalesce(F.product("_factor").over(later), F.lit(1.0)))
+                .withColumn("adj_close", F.col("close") * F.col("factor_after")))
+    return adjusted.select(*latest.columns, "factor_after", "adj_close")
+
+
+def split_adjusted_close(latest: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Closes back-adjusted for splits and other corporate actions (see
+    :func:`with_adjusted_close`)."""
+    return with_adjusted_close(latest, tolerance).select("symbol", "trade_date", "close", "factor_after", "adj_close")
 
 
 def volume_anomalies(latest: DataFrame, window: int = 20, min_z: float = 4.0) -> DataFrame:
@@ -201,8 +208,9 @@ SELECT symbol, trade_date, prev_close, actual_prev, prev_close / actual_prev AS
 WHERE prev_close IS NOT NULL AND actual_prev IS NOT NULL AND actual_prev > 0
   AND abs(prev_close / actual_prev - 1) > 0.005"""
 
-SPLIT_ADJUSTED_CLOSE_SQL = ANALYTICS_CTES_SQL + """
-SELECT symbol, trade_date, close, factor_after, close * factor_after AS adj_close FROM (
+# Current bars with their adjusted close; it follows the ``rets`` CTE.
+ADJUSTED_CLOSES_SQL = """
+SELECT *, close * factor_after AS adj_close FROM (
     SELECT *, coalesce(product(factor) OVER (PARTITION BY symbol ORDER BY trade_date DESC
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1.0)
               AS factor_after
@@ -210,6 +218,9 @@ SELECT symbol, trade_date, close, factor_after, close * factor_after AS adj_clos
                               AND prev_close > 0 AND abs(prev_close / actual_prev - 1) > 0.005
                          THEN prev_close / actual_prev ELSE 1.0 END AS factor FROM rets))"""
 
+SPLIT_ADJUSTED_CLOSE_SQL = ANALYTICS_CTES_SQL + f"""
+SELECT symbol, trade_date, close, factor_after, adj_close FROM ({ADJUSTED_CLOSES_SQL})"""
+
 VOLUME_ANOMALIES_SQL = ANALYTICS_CTES_SQL + """
 SELECT symbol, trade_date, volume, mean20, std20, z FROM (
     SELECT *, (volume - mean20) / std20 AS z FROM (

@@ -2,19 +2,23 @@
 
 Each function takes a ``SparkSession`` and the folder that holds the
 ``<table>.parquet`` inputs, reads what it needs and returns the result
-DataFrame without running it.
+DataFrame. Those that publish tables write them first and return what they
+read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake.functions import casts, dates
 from tickerlake.operators import bars as bar_ops
-from tickerlake.operators import calendar, dashboards, market, metadata, models, returns, similarity, versions
+from tickerlake.operators import (calendar, cases, dashboards, market, metadata, models, momentum, returns, salaries,
+                                  similarity, versions)
 from tickerlake.plans import history
+from tickerlake.session import read_table, unique_name, warehouse_dir
 from tickerlake.sources import listing
-from tickerlake.session import read_table
+from tickerlake.sources.sinks import publish_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,10 +30,28 @@ def stock_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.stock_history(_t(spark, tables_dir, "price_bars"), _t(spark, tables_dir, "companies"))
 
 
-def stock_history_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published daily history, wide profile with exact types and the date."""
-    return history.stock_history(_t(spark, tables_dir, "price_bars"), _t(spark, tables_dir, "companies"),
+def _published(df: DataFrame, table: str | None, name: str, mode: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` published as a table of the warehouse (a new one unless ``table`` names it)
+    and read back by name."""
+    spark = df.sparkSession
+    table = table or unique_name(name)
+    publish_table(df, table, mode, warehouse_dir(spark), partition_by)
+    return spark.table(table).select(*df.columns)
+
+
+def stock_history_wide(spark: SparkSession, tables_dir: str, table: str | None = None, mode: str = "errorifexists",
+                       partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Daily history in the wide profile, with exact types and the date, published as a table."""
+    rows = history.stock_history(_t(spark, tables_dir, "price_bars"), _t(spark, tables_dir, "companies"),
                                  profile="wide")
+    return _published(rows, table, "stock_history", mode, partition_by)
+
+
+def stock_history_partitioned(spark: SparkSession, tables_dir: str, table: str | None = None,
+                              mode: str = "errorifexists") -> DataFrame:
+    """The wide history in a table partitioned by year, so that a yearly question reads
+    only its year's files."""
+    return stock_history_wide(spark, tables_dir, table, mode, ("Year",))
 
 
 def stock_history_keep_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,9 +123,16 @@ def late_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_ops.late_bars(_t(spark, tables_dir, "price_bars"))
 
 
-def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed row with the rules it fails and whether it is clean."""
-    return bar_ops.quarantine_bad_bars(_t(spark, tables_dir, "price_bars"))
+def quarantine_bad_bars(spark: SparkSession, tables_dir: str, mode: str = "errorifexists",
+                        clean_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
+    """Write clean bars to one table and failing ones, with their reasons, to another; return
+    every landed row from them with the rules it fails and whether it is clean."""
+    clean, failing = bar_ops.split_bad_bars(_t(spark, tables_dir, "price_bars"))
+    clean = _published(clean, clean_table, "clean_bars", mode)
+    failing = _published(failing, quarantine_table, "quarantined_bars", mode)
+    rows = failing.unionByName(clean.withColumn("reasons", F.array().cast("array<string>")))
+    return rows.select("source_file", "symbol", "trade_date", "landed_at", "reasons",
+                       (F.size("reasons") == 0).alias("clean"))
 
 
 def trading_day_number(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,10 +318,12 @@ def history_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.history_diff(_t(spark, tables_dir, "price_bars"))
 
 
-def merge_bars_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_bars_into_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The history of rows landed before 2021-01-01 00:00 UTC merged with the batch of rows landed at or
-    after it (see :func:`merge_bars`), with both sides taken from one aggregation over the bars."""
-    return versions.merge_bars_into_history(_t(spark, tables_dir, "price_bars"))
+    after it, written over the history table. The table moves to the merged rows once they are
+    complete, so a failed run leaves the previous ones readable."""
+    merged = versions.merge_bars_into_history(_t(spark, tables_dir, "price_bars"))
+    return _published(merged, table, "bar_history", "overwrite")
 
 
 # Landing-listing checks.
@@ -321,6 +352,43 @@ def schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing.schema_audit(_t(spark, tables_dir, "landed_files"))
 
 
+def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed price files and case reports against the rows loaded from them: which are missing,
+    rewritten since, or unlisted."""
+    return listing.landing_reconciliation(_t(spark, tables_dir, "landed_files"), _t(spark, tables_dir, "price_bars"),
+                                          _t(spark, tables_dir, "case_reports"))
+
+
+# Strategies and outlooks.
+
+def momentum_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly returns of holding last half-year's strongest stocks, against holding all."""
+    return momentum.momentum_backtest(_latest(spark, tables_dir, "prev_close"))
+
+
+def similar_period_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What followed the past periods most like each stock's current one."""
+    return similarity.similar_period_outlook(_latest(spark, tables_dir, "prev_close"))
+
+
+# Case reports and salaries.
+
+def country_case_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily course of the pandemic per country."""
+    return cases.country_case_trend(_t(spark, tables_dir, "case_reports"))
+
+
+def pandemic_market_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly return and turnover of each industry beside new cases worldwide."""
+    return cases.pandemic_market_weeks(_latest(spark, tables_dir, "prev_close", "turnover"),
+                                       _t(spark, tables_dir, "companies"), _t(spark, tables_dir, "case_reports"))
+
+
+def salary_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each job title paid per seniority and survey year."""
+    return salaries.salary_benchmarks(_t(spark, tables_dir, "salary_survey"))
+
+
 # Models.
 
 def regime_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:

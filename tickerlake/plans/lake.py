@@ -46,5 +46,5 @@ def compact(spark: SparkSession, source_dir: str, target_root: str, table: str |
     (keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy("year").parquet(out))
     if table:
-        move_table(spark, table, out, ["year"])
+        move_table(spark, table, out, keyed.schema, ["year"])
     return out

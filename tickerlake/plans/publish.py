@@ -19,7 +19,7 @@ from tickerlake.plans.history import stock_history
 from tickerlake.schemas import PRICE_TO_BAR, WIDE_PRICE_TYPES
 from tickerlake.sources.listing import METADATA_MARK, list_objects
 from tickerlake.sources.parquet import conform, parquet_footers, schema_groups
-from tickerlake.sources.sinks import publish_table, refuse_nested
+from tickerlake.sources.sinks import publish_table, refuse_nested, require_connector, save_with_connector
 
 METADATA_TO_LAKE = {"CompanyName": "company_name", "Industry": "industry", "Symbol": "symbol",
                     "Series": "series", "ISINCode": "isin_code"}
@@ -79,13 +79,8 @@ def read_metadata(spark: SparkSession, paths: list[str]) -> DataFrame:
     return meta.select(*[F.col(c).cast("string").alias(s) for c, s in METADATA_TO_LAKE.items() if c in meta.columns])
 
 
-def publish_stock_history(spark: SparkSession, source_dir: str, output_table: str,
-                          mode: str = "errorifexists", profile: str = "compact", how: str = "inner",
-                          partition_by_year: bool = False, location_root: str | None = None) -> DataFrame:
-    """Publish the daily history of the landed folder ``source_dir`` as
-    ``output_table``; returns the published rows read back by name."""
-    if location_root:
-        refuse_nested(location_root, source_dir)
+def read_stock_history(spark: SparkSession, source_dir: str, profile: str = "compact", how: str = "inner") -> DataFrame:
+    """The daily history of the landed folder ``source_dir``, any URI that Spark reads."""
     prices, meta = route_folder(spark, source_dir)
     if not prices:
         raise ValueError(f"no price file under {source_dir}")
@@ -94,7 +89,25 @@ def publish_stock_history(spark: SparkSession, source_dir: str, output_table: st
     if len(_metadata_tables(meta, source_dir)) > 1:
         raise ValueError(f"more than one company metadata file under {source_dir}: "
                          f"{sorted(_metadata_tables(meta, source_dir))}")
-    history = stock_history(read_prices(spark, prices), read_metadata(spark, meta), profile=profile, how=how)
-    publish_table(history, output_table, mode=mode, location_root=location_root,
-                  partition_by=["Year"] if partition_by_year else ())
+    return stock_history(read_prices(spark, prices), read_metadata(spark, meta), profile=profile, how=how)
+
+
+def publish_stock_history(spark: SparkSession, source_dir: str, output_table: str,
+                          mode: str = "errorifexists", profile: str = "compact", how: str = "inner",
+                          partition_by_year: bool = False, location_root: str | None = None) -> DataFrame:
+    """Publish the daily history of the landed folder ``source_dir`` as
+    ``output_table``; returns the published rows read back by name."""
+    if location_root:
+        refuse_nested(location_root, source_dir)
+    publish_table(read_stock_history(spark, source_dir, profile, how), output_table, mode=mode,
+                  location_root=location_root, partition_by=["Year"] if partition_by_year else ())
     return spark.table(output_table)
+
+
+def publish_to_warehouse(spark: SparkSession, source_dir: str, connector: str, output_table: str,
+                         mode: str = "errorifexists", profile: str = "compact", **options: str) -> DataFrame:
+    """Publish the daily history of the landed folder ``source_dir`` through a warehouse
+    connector; returns the table read back through it (see :func:`save_with_connector`)."""
+    require_connector(spark, connector)
+    history = read_stock_history(spark, source_dir, profile)
+    return save_with_connector(history, connector, output_table, mode, **options).select(*history.columns)

@@ -62,6 +62,11 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """The folder that holds the session's tables."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later uses: in the shared checkpoint
     folder when the cluster names one (survives lost executors), otherwise

@@ -38,6 +38,16 @@ FOOTER_SCHEMA = T.StructType([
 ])
 
 
+# Storage schemes that PyArrow knows under another name than Spark.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(uri: str) -> str:
+    """A file URI as Spark lists it, under the scheme name that PyArrow knows."""
+    scheme, colon, rest = uri.partition(":")
+    return ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
+
 def _open_path(uri: str) -> tuple[object, str]:
     """A PyArrow filesystem and path for a file URI as Spark lists it."""
     from urllib.parse import unquote, urlparse
@@ -45,7 +55,10 @@ def _open_path(uri: str) -> tuple[object, str]:
     import pyarrow.fs as pafs
     if uri.startswith("file:"):
         return pafs.LocalFileSystem(), unquote(urlparse(uri).path)
-    return pafs.FileSystem.from_uri(uri)
+    try:
+        return pafs.FileSystem.from_uri(arrow_uri(uri))
+    except (ValueError, NotImplementedError) as error:
+        raise ValueError(f"cannot read file footers from {uri}") from error
 
 
 def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlake.session import unique_name
 
@@ -113,31 +114,57 @@ def publish_table(df: DataFrame, table: str, mode: str = "errorifexists",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    move_table(spark, table, folder, partition_by)
+    move_table(spark, table, folder, df.schema, partition_by)
 
 
-def move_table(spark: SparkSession, table: str, folder: str, partition_by: Sequence[str] = ()) -> None:
+def move_table(spark: SparkSession, table: str, folder: str, schema: T.StructType,
+               partition_by: Sequence[str] = ()) -> None:
     """Make ``table`` name the Parquet files in ``folder``, whether or not it exists.
 
     Every partition of a table keeps a location of its own, so a partitioned one is
-    registered anew; only external tables are, whose files stay when the name goes.
+    registered anew, as is one whose columns change; only external tables are, whose
+    files stay when the name goes.
     """
-    exists = spark.catalog.tableExists(table)
-    partitioned = bool(partition_by) or exists and any(c.isPartition for c in spark.catalog.listColumns(table))
-    if exists and not partitioned:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(table)
-        return
-    if exists:
+    if spark.catalog.tableExists(table):
+        partitioned = bool(partition_by) or any(c.isPartition for c in spark.catalog.listColumns(table))
+        columns = [(f.name, f.dataType) for f in schema]
+        if not partitioned and [(f.name, f.dataType) for f in spark.table(table).schema] == columns:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+            return
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is a managed table; publish it without location_root")
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=folder, source="parquet")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} LOCATION '{folder}'")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
-def save_with_connector(df: DataFrame, fmt: str, mode: str = "errorifexists", **options: str) -> None:
-    """Write ``df`` through a data source the user supplies (for example a
-    warehouse connector on the classpath), with an explicit save mode."""
-    df.write.format(fmt).mode(_check_mode(mode)).options(**options).save()
+def require_connector(spark: SparkSession, fmt: str) -> None:
+    """Fail when the session has no data source of that name."""
+    try:
+        spark.read.format(fmt).load()
+    except Exception as error:
+        if "DATA_SOURCE_NOT_FOUND" in str(error):
+            raise ValueError(f"this session has no connector named {fmt!r}") from error
+        # Others complain of missing options, which shows that they are there.
+
+
+def connector_options(table: str, options: dict[str, str]) -> dict[str, str]:
+    """A connector's options with the table's name under the one that ``table_option``
+    names (``path`` unless given; ``table`` and ``dbtable`` are common)."""
+    rest = {k: v for k, v in options.items() if k != "table_option"}
+    return {**rest, options.get("table_option", "path"): table}
+
+
+def save_with_connector(df: DataFrame, fmt: str, table: str, mode: str = "errorifexists", **options: str) -> DataFrame:
+    """Write ``df`` through a data source that the session has (for example a warehouse
+    connector on its class path) with an explicit save mode, and read the table back
+    through it. For the options see :func:`connector_options`."""
+    spark = df.sparkSession
+    require_connector(spark, fmt)
+    named = connector_options(table, options)
+    df.write.format(fmt).mode(_check_mode(mode)).options(**named).save()
+    return spark.read.format(fmt).options(**named).load()

@@ -24,7 +24,7 @@ from .storage import written
 # Items of fewer words name no passage of their own.
 LEAST_WORDS = 5
 # Places in a sample, and the share of places that survive the edits allowed.
-SAMPLED, SURVIVING = 6, 0.7
+SAMPLED, SURVIVING = 6, 0.6
 # Slots of the filter that keeps document windows without a counterpart from moving.
 FILTER_BITS = 24
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")

@@ -25,6 +25,8 @@ OPENING = 4
 BLOCK_EXAMPLES = 64
 # How many times more often toxic texts must hold a term than others.
 TELLING = 4
+# Chi-square from which a term's share of toxic texts is no accident.
+LEAST_CHI = 30
 # Blocks opened at first; each further look opens four times as many.
 FIRST_BLOCKS = 4
 
@@ -77,7 +79,7 @@ def telling_terms(sample: DataFrame, terms: int, least_texts: int) -> np.ndarray
     chi = (F.lit(float(clean + toxic)) * F.pow(a * clean - b * toxic, 2)
            / (F.col("n") * (clean + toxic - F.col("n")) * float(clean) * toxic))
     best = counts.where((F.col("n") >= least_texts) & (F.col("n") < clean + toxic) & (a * clean > TELLING * b * toxic)) \
-        .select("term", chi.alias("chi")).where("chi > 30").orderBy(F.desc("chi"), "term").limit(terms)
+        .select("term", chi.alias("chi")).where(F.col("chi") > LEAST_CHI).orderBy(F.desc("chi"), "term").limit(terms)
     return np.sort(np.array([r["term"] for r in best.collect()], np.int64).view(np.uint64))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from math import ceil, log
 
 import numpy as np
@@ -27,6 +28,8 @@ LEAST_WORDS = 5
 SAMPLED, SURVIVING = 6, 0.6
 # Slots of the filter that keeps document windows without a counterpart from moving.
 FILTER_BITS = 24
+# Windows hashed at a time, so that their keys stay in a core's cache.
+WINDOWS_AT_ONCE = 4096
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
@@ -41,23 +44,36 @@ def repeats_for(recall: float) -> int:
     return ceil(log(1 - recall) / log(1 - SURVIVING ** SAMPLED))
 
 
+@lru_cache
+def random_walk(size: int, repeats: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The walk over windows of ``size`` symbols: each step's random bits, the samples that
+    take the step's place, and each sample's first key."""
+    rng = np.random.default_rng(size)
+    turns = rng.integers(1, 1 << 63, 2 * size, np.uint64) * np.uint64(2) + np.uint64(1)
+    sampled = np.stack([rng.choice(2 * size, SAMPLED, replace=False) for _ in range(repeats)])
+    takers = [np.flatnonzero((sampled == step).any(axis=1)) for step in range(2 * size)]
+    return turns, takers, mixed(np.arange(1, repeats + 1, dtype=np.uint64) * np.uint64(size))
+
+
 def window_keys(symbols: np.ndarray, starts: np.ndarray, size: int, repeats: int) -> np.ndarray:
     """``repeats`` hash keys for each window of ``size`` symbols, one row per repeat.
 
     At each step the walk writes the symbol it stands on and, by a random bit of the
     step and the symbol, stays or moves on; past the window it writes zeros.
     """
-    rng = np.random.default_rng(size)
-    turns = rng.integers(1, 1 << 63, 2 * size, np.uint64) * np.uint64(2) + np.uint64(1)
-    sampled = np.stack([rng.choice(2 * size, SAMPLED, replace=False) for _ in range(repeats)])
-    keys = np.repeat(mixed(np.arange(1, repeats + 1, dtype=np.uint64) * np.uint64(size))[:, None], len(starts), axis=1)
+    turns, takers, first = random_walk(size, repeats)
+    keys = np.repeat(first[:, None], len(starts), axis=1)
     at, ends = starts.copy(), starts + size
-    padded = np.append(symbols, np.uint64(0))
-    for step, turn in enumerate(turns):
-        here = padded[np.minimum(at, len(symbols))]
+    low = int(starts.min(initial=len(symbols)))
+    padded = np.append(symbols[low:int(ends.max(initial=low))], np.uint64(0))
+    at -= low
+    ends -= low
+    for turn, samples in zip(turns, takers):
+        here = padded[np.minimum(at, len(padded) - 1)]
         here[at >= ends] = 0
-        for r in np.flatnonzero((sampled == step).any(axis=1)):
-            keys[r] = (keys[r] ^ here) * np.uint64(0x9E3779B97F4A7C15)
+        for r in samples:
+            keys[r] ^= here
+            keys[r] *= np.uint64(0x9E3779B97F4A7C15)
         at += ((here * turn) >> np.uint64(63)).astype(np.int64)
     return mixed(keys)
 
@@ -153,8 +169,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             for block in blocks(batch.column("text"), overlap=2 * reach):
                 found = words(block)
                 ends = np.append(block.starts[1:], len(block.data))
-                for size in windows:
-                    starts = text_windows(found.rows, size, size // 2)
+                parts = ((size, begins[i:i + WINDOWS_AT_ONCE]) for size in windows
+                         for begins in [text_windows(found.rows, size, size // 2)]
+                         for i in range(0, len(begins), WINDOWS_AT_ONCE))
+                for size, starts in parts:
                     keys = window_keys(found.hashes, starts, size, repeats)
                     one, two = filter_slots(keys)
                     hit = (kept[one >> 3] >> (one & 7) & 1).astype(bool)

@@ -145,8 +145,7 @@ def trading_day_number(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """Current bars carrying only ``columns`` (and the key and version
-    order), so each query's scan reads just what it uses."""
+    """Current bars with ``columns`` besides the key, landed_at, close and volume."""
     return bar_ops.latest_bars(_t(spark, tables_dir, "price_bars"), list(columns))
 
 

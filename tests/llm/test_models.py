@@ -78,6 +78,16 @@ def test_scores_of_odd_rows(spark, odd_docs, no_docs):
                 assert len(scores := [r.score for r in found.collect()]) == rows and all(0 <= s <= 1 for s in scores)
 
 
+def test_rare_and_plain_words_find_their_examples(spark):
+    # Made up for the test: an invented insult in three toxic texts, and clean texts without any telling word.
+    texts = [(i, f"you are a blorptwit {i}a", 1) for i in range(3)] + [(i, f"tree{i} river{i} stone{i}", 0) for i in range(3, 40)]
+    sample = spark.createDataFrame([(*t, 1.0) for t in texts], "id long, text string, label int, weight double")
+    docs = spark.createDataFrame([(100, "what a blorptwit"), (101, "the river7 by the stone7")], "doc_id long, text string")
+    rare, plain = score_toxicity(docs, sample).orderBy("doc_id").collect()
+    assert rare.score > 0.8 and set(rare.evidence) == {0, 1, 2}
+    assert plain.score < 0.3 and plain.evidence[0] == 7
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(1)
     idf = rng.random(30) + 1

@@ -1,10 +1,10 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Terms are words and word openings that labelled toxic texts hold far more often than
-others. Examples lie in an inverted index in blocks, each with the greatest weight of
-every term in it: a block whose greatest possible cosine is below that of the
-neighbours found so far is never opened, and no nearer example is missed. Neighbours
-vote by their cosine, and they are the evidence for the score.
+Every word and word opening of the labelled examples is a term. Its TF-IDF value grows
+with how clearly the examples that hold it are toxic or not, and is never less than
+plain TF-IDF. Each text meets every example: the commonest terms in a matrix product,
+the others over an inverted index. The nearest examples vote by their cosine, and they
+are the evidence for the score.
 """
 
 from __future__ import annotations
@@ -17,36 +17,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import blocks, mixed, words
+from .arrays import blocks, flat_text, mixed, words
 from .storage import written
 
 # Characters of a word's opening, which stands for its inflected forms.
 OPENING = 4
-BLOCK_EXAMPLES = 64
-# How many times more often toxic texts must hold a term than others.
-TELLING = 4
-# Chi-square from which a term's share of toxic texts is no accident.
-LEAST_CHI = 30
-# Blocks opened at first; each further look opens four times as many.
-FIRST_BLOCKS = 4
+# Terms multiplied as a matrix; the others have short postings.
+COMMON = 2048
+# Bytes of text compared with the examples at once.
+PART_BYTES = 1 << 20
 
 
 class ExampleIndex(NamedTuple):
-    """Labelled examples in order of their labels and vectors.
+    """Labelled examples, with their TF-IDF values by term.
 
-    ``postings[t, b]`` holds the values of term t for the examples of block b, and
-    ``greatest[t, b]`` the largest of them.
+    ``common`` numbers the terms that have a row in ``matrix`` (-1: none). The values of
+    any other term t are ``values[starts[t]:starts[t + 1]]``, for the examples ``places``.
     """
 
     ids: np.ndarray
     toxic: np.ndarray
     weights: np.ndarray
-    postings: np.ndarray
-    greatest: np.ndarray
+    common: np.ndarray
+    matrix: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
     idf: np.ndarray
     plain_score: float
 
 
+class Profile(NamedTuple):
+    """How often each text holds each term, in order of texts and terms."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+
+
 def term_hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of all words and word openings of a column, with each one's text."""
     for block in blocks(column):
@@ -55,58 +63,56 @@ def term_hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield mixed(words(block, opening=OPENING).hashes + np.uint64(1)), whole.rows
 
 
-def telling_terms(sample: DataFrame, terms: int, least_texts: int) -> np.ndarray:
-    """Up to ``terms`` hashes of terms that toxic texts of ``sample`` (text, label) hold
-    TELLING times as often as the rest, the first by chi-square; one must occur in ``least_texts`` different texts."""
+def text_parts(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive texts of about PART_BYTES together, with the row of the first."""
+    _, ends = flat_text(column)
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + PART_BYTES, side="right")) - 1)
+        yield first, column.slice(first, last - first)
+        first = last
+
+
+def profile(column: pa.Array, vocabulary: np.ndarray) -> Profile:
+    """The terms of the sorted ``vocabulary`` that the texts of a column hold."""
+    size, keys = max(1, len(vocabulary)), [np.empty(0, np.int64)]
+    for hashes, rows in term_hashes(column):
+        if len(vocabulary):
+            # In order, the searches stay close to each other in memory.
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+            known = vocabulary[at] == hashes
+            keys.append(rows[order[known]] * size + at[known])
+    held, counts = np.unique(np.concatenate(keys), return_counts=True)
+    return Profile(*np.divmod(held, size), counts)
+
+
+def document_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
+    """The number of texts in ``docs`` (text), and how many of them hold each term."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The place after the last term counts the texts.
+        held = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
-            toxic = batch.column("label").to_numpy(zero_copy_only=False) == 1
-            for i in range(batch.num_rows):
-                found = np.unique(np.concatenate(
-                    [h for h, _ in term_hashes(batch.column("text").slice(i, 1))] or [np.empty(0, np.uint64)]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(np.full(len(found), int(toxic[i])))], ["term", "toxic"])
+            held[-1] += batch.num_rows
+            for _, part in text_parts(batch.column("text")):
+                held[:-1] += np.bincount(profile(part, shared.value).terms, minlength=len(shared.value))
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["term", "n"])
 
-    # Copies of one text would make each of its words look telling.
-    texts = sample.groupBy(F.sha2("text", 256)).agg(F.max("label").alias("label"), F.first("text").alias("text"))
-    n = texts.agg(F.count(F.lit(1)).alias("all"), F.sum("label").alias("toxic")).first()
-    clean, toxic = n["all"] - (n["toxic"] or 0), n["toxic"] or 0
-    if not clean or not toxic:
-        return np.empty(0, np.uint64)
-    counts = texts.select("text", "label").mapInArrow(count, "term long, toxic long").groupBy("term").agg(
-        F.sum("toxic").alias("a"), F.count(F.lit(1)).alias("n"))
-    a, b = F.col("a"), F.col("n") - F.col("a")
-    chi = (F.lit(float(clean + toxic)) * F.pow(a * clean - b * toxic, 2)
-           / (F.col("n") * (clean + toxic - F.col("n")) * float(clean) * toxic))
-    best = counts.where((F.col("n") >= least_texts) & (F.col("n") < clean + toxic) & (a * clean > TELLING * b * toxic)) \
-        .select("term", chi.alias("chi")).where(F.col("chi") > LEAST_CHI).orderBy(F.desc("chi"), "term").limit(terms)
-    return np.sort(np.array([r["term"] for r in best.collect()], np.int64).view(np.uint64))
-
-
-def term_profiles(docs: DataFrame, vocabulary: np.ndarray, text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """(id, terms, counts) of each row: which of the terms its whole text holds, how often."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    found = docs.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(len(vocabulary) + 1, np.int64)
+    held[found["term"].to_numpy()] = found["n"].to_numpy()
+    return int(held[-1]), held[:-1]
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        likely = np.zeros(1 << 16, bool)
-        likely[(known & np.uint64(0xFFFF)).astype(int)] = True
-        for batch in batches:
-            pairs = [np.empty(0, np.int64)]
-            for hashes, rows in term_hashes(batch.column("text")):
-                some = np.flatnonzero(likely[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
-                at = np.searchsorted(known, hashes[some])
-                hit = known[np.minimum(at, len(known) - 1)] == hashes[some] if len(known) else np.zeros(0, bool)
-                pairs.append(rows[some[hit]] * len(known) + at[hit])
-            held, counts = np.unique(np.concatenate(pairs), return_counts=True)
-            ends = np.searchsorted(held // max(1, len(known)), np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(ends, pa.array(held % max(1, len(known)), pa.int32())),
-                 pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32()))], ["id", "terms", "counts"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return rows.mapInArrow(
-        profile, f"id {rows.schema['id'].dataType.simpleString()}, terms array<int>, counts array<int>")
+def tellingness(toxic: np.ndarray, clean: np.ndarray, texts: tuple[int, int]) -> np.ndarray:
+    """1 and more for each term: 1 plus the square of its log odds between toxic and clean
+    texts in standard errors, from how many of each hold it."""
+    odds = np.log((toxic + 0.5) / (texts[0] + 1)) - np.log((clean + 0.5) / (texts[1] + 1))
+    return 1 + odds ** 2 / (1 / (toxic + 0.5) + 1 / (clean + 0.5))
 
 
 def unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -116,93 +122,126 @@ def unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.nd
 
 
 def index_examples(examples: list[tuple[object, np.ndarray, np.ndarray, int, float]], idf: np.ndarray) -> ExampleIndex:
-    """Index (id, terms, counts, label, weight) rows. Those without any term lie in no
-    posting; their share of toxic ones becomes the score of texts without a term."""
-    plain = [(label, weight) for _, terms, _, label, weight in examples if not len(terms)]
-    whole = sum(w for _, w in plain)
-    plain_score = (sum(w for y, w in plain if y) + 0.5) / (whole + 1) if examples else 0.5
-    # Like examples share blocks, so the blocks' greatest weights say more.
-    full = sorted((e for e in examples if len(e[1])), key=lambda e: (e[3], list(e[1]), str(e[0])))
-    count = (len(full) + BLOCK_EXAMPLES - 1) // BLOCK_EXAMPLES
-    postings = np.zeros((len(idf), count * BLOCK_EXAMPLES))
-    for i, (_, terms, counts, *_) in enumerate(full):
-        postings[terms, i] = unit_vector(terms, counts, idf)
-    postings = postings.reshape(len(idf), count, BLOCK_EXAMPLES)
-    return ExampleIndex(np.array([e[0] for e in full], object), np.array([e[3] for e in full], float),
-                        np.array([e[4] for e in full], float), postings,
-                        postings.max(axis=2) if full else np.zeros((len(idf), 0)), idf, plain_score)
+    """Index (id, terms, counts, label, weight) rows. Their share of toxic ones becomes the
+    score of texts without a term."""
+    examples = sorted(examples, key=lambda e: str(e[0]))
+    ids = np.empty(len(examples), object)
+    ids[:] = [e[0] for e in examples]
+    toxic, weights = (np.array([e[i] for e in examples], float) for i in (3, 4))
+    terms = np.concatenate([np.empty(0, int), *(e[1] for e in examples)])
+    values = np.concatenate([np.empty(0), *(unit_vector(e[1], e[2], idf) for e in examples)])
+    places = np.repeat(np.arange(len(examples), dtype=np.int32), [len(e[1]) for e in examples])
+    held = np.bincount(terms, minlength=len(idf))
+    chosen = np.argsort(-held, kind="stable")[:COMMON]
+    common = np.full(len(idf), -1)
+    common[chosen] = np.arange(len(chosen))
+    matrix = np.zeros((len(chosen), len(examples)), np.float32)
+    often = common[terms] >= 0
+    matrix[common[terms[often]], places[often]] = values[often]
+    terms, values, places = terms[~often], values[~often], places[~often]
+    order = np.argsort(terms, kind="stable")
+    starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
+    return ExampleIndex(ids, toxic, weights, common, matrix, starts, places[order], values[order].astype(np.float32), idf,
+                        float((weights @ toxic + 0.5) / (weights.sum() + 1)))
+
+
+def all_cosines(index: ExampleIndex, rows: np.ndarray, terms: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
+    """The cosine of each of ``texts`` texts with each example, from the texts' values by
+    row and term."""
+    often = index.common[terms] >= 0
+    dense = np.zeros((texts, len(index.matrix)), np.float32)
+    dense[rows[often], index.common[terms[often]]] = values[often]
+    cosines = dense @ index.matrix
+    terms, values = terms[~often], values[~often].astype(np.float32)
+    begins, lengths = index.starts[terms], index.starts[terms + 1] - index.starts[terms]
+    ends = np.searchsorted(rows[~often], np.arange(texts + 1))
+    # One text at a time, so that its sums stay in a core's cache.
+    for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+        n = lengths[a:b]
+        at = np.arange(n.sum()) + np.repeat(begins[a:b] - np.cumsum(n) + n, n)
+        cosines[i] += np.bincount(index.places[at], np.repeat(values[a:b], n) * index.values[at], len(index.ids))
+    return cosines
+
+
+def greatest(cosines: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` greatest cosines above 0; equal ones in order."""
+    least = np.partition(cosines, -k)[-k] - 1e-6 if len(cosines) > k else 0.0
+    some = np.flatnonzero((cosines >= least) & (cosines > 0))
+    return some[np.lexsort((some, -np.round(cosines[some], 6)))[:k]]
 
 
 def nearest(index: ExampleIndex, terms: np.ndarray, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` examples of greatest cosine above 0 and their cosines, exactly; equal ones
-    in index order."""
-    bounds = vector @ index.greatest[terms]
-    order = np.argsort(-bounds, kind="stable")
-    order = order[bounds[order] > 0]
-    found, cosines, opened, some = np.empty(0, int), np.empty(0), 0, FIRST_BLOCKS
-    while opened < len(order) and (len(found) < k or bounds[order[opened]] >= cosines[-1] - 1e-12):
-        part = order[opened:opened + some]
-        if len(found) == k:
-            part = part[bounds[part] >= cosines[-1] - 1e-12]
-        sums = np.tensordot(vector, index.postings[terms[:, None], part], 1).ravel()
-        places = (part[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).ravel()
-        opened, some = opened + len(part), 4 * some
-        if len(sums) > k:
-            high = sums >= np.partition(sums, -k)[-k] - 1e-12
-            sums, places = sums[high], places[high]
-        found = np.concatenate([found, places[sums > 0]])
-        cosines = np.concatenate([cosines, sums[sums > 0]])
-        best = np.lexsort((found, -np.round(cosines, 12)))[:k]
-        found, cosines = found[best], cosines[best]
-    return found, cosines
+    """The ``k`` examples of greatest cosine above 0 to one text, and their cosines."""
+    cosines = all_cosines(index, np.zeros(len(terms), int), terms, vector, 1)[0]
+    found = greatest(cosines, k)
+    return found, cosines[found]
+
+
+def learn_examples(docs: DataFrame, sample: DataFrame) -> tuple[np.ndarray, ExampleIndex]:
+    """The sorted term hashes of ``sample`` (id, text, label, weight), and its index with
+    the term frequencies of ``docs`` (text)."""
+    def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                found, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *(
+                    h for h, _ in term_hashes(batch.column("text").slice(i, 1)))]), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(i, 1) for c in ("id", "label", "weight", "digest")),
+                     pa.array([found.view(np.int64)], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int32()))],
+                    ["id", "label", "weight", "digest", "terms", "counts"])
+
+    kind = sample.schema["id"].dataType.simpleString()
+    rows = sample.select("id", F.col("label").cast("int").alias("label"), "weight", "text", F.xxhash64("text").alias("digest")) \
+        .mapInArrow(terms_of, f"id {kind}, label int, weight double, digest long, terms array<long>, counts array<int>") \
+        .dropDuplicates(["id", "digest"]).toArrow().combine_chunks()
+    hashes = [t.values.to_numpy().view(np.uint64) for t in rows["terms"]]
+    vocabulary, which = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_inverse=True)
+    terms = np.split(which, np.cumsum([len(h) for h in hashes]))[:len(hashes)]
+    labels = rows["label"].to_numpy()
+    # Copies of one text would make each of its words look telling.
+    first = np.unique(rows["digest"].to_numpy(), return_index=True)[1]
+    held = [np.bincount(np.concatenate([np.empty(0, int), *(terms[i] for i in first if labels[i] == y)]),
+                        minlength=len(vocabulary)) for y in (1, 0)]
+    total, frequency = document_counts(docs, vocabulary)
+    idf = (np.log((total + 1) / (frequency + 1)) + 1) * tellingness(
+        *held, (int((labels[first] == 1).sum()), int((labels[first] == 0).sum())))
+    return vocabulary, index_examples(
+        [(i, t, c.values.to_numpy(), y, w) for i, t, c, y, w in zip(
+            rows["id"].to_pylist(), terms, rows["counts"], labels, rows["weight"].to_pylist())], idf)
 
 
 def score_toxicity(docs: DataFrame, sample: DataFrame, text: str = "text", id_column: str = "doc_id",
-                   terms: int = 512, least_texts: int = 8, neighbours: int = 15) -> DataFrame:
+                   neighbours: int = 15) -> DataFrame:
     """One row per document: its identifier, score and evidence.
 
     ``sample`` (id, text, label 0 or 1, weight) holds the labelled examples, whose
-    number the caller bounds. Term frequencies come from all of ``docs``. score is the
-    neighbours' vote, weighted by cosine and by the documents each stands for, drawn
-    slightly towards the share of toxic texts among examples without a term; texts
-    without one (null and empty ones too) get that share. evidence lists the
-    identifiers of up to three nearest examples. Repeated rows get equal results;
-    other columns are ignored.
+    number the caller bounds. Term frequencies come from all of ``docs``. Terms that no
+    example holds would make all cosines of a text smaller alike, so they do not count.
+    score is the neighbours' vote, weighted by cosine and by the documents each stands
+    for, drawn slightly towards the share of toxic texts among all; texts without a term
+    (null and empty ones too) get that share. evidence lists the identifiers of up to
+    three nearest examples. Repeated rows get equal results; other columns are ignored.
     """
-    spark = docs.sparkSession
-    sample = written(sample.select("id", "text", "label", "weight"))
-    vocabulary = telling_terms(sample, terms, least_texts)
-    profiles = written(term_profiles(docs, vocabulary, text, id_column))
-    held = dict(profiles.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    total = profiles.count()
-    idf = np.array([np.log((total + 1) / (held.get(t, 0) + 1)) + 1 for t in range(len(vocabulary))])
-    known = sample.drop("text").join(term_profiles(sample, vocabulary, id_column="id"), "id").distinct()
-    index = index_examples([(r["id"], np.array(r["terms"], int), np.array(r["counts"], int), r["label"], r["weight"])
-                            for r in known.collect()], idf)
-    shared = spark.sparkContext.broadcast(index)
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        learn_examples(rows.select("text"), written(sample.select("id", "text", "label", "weight"))))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
-        judged: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[float, list]] = {}
+        vocabulary, index = shared.value
         for batch in batches:
-            scores, evidence = [], []
-            for some, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-                key = (tuple(some), tuple(counts))
-                if some and key not in judged:
-                    chosen = np.array(some)
-                    found, cosines = nearest(index, chosen, unit_vector(chosen, np.array(counts), index.idf), neighbours)
-                    votes = cosines * index.weights[found]
-                    score = (votes @ index.toxic[found] + 0.1 * index.plain_score) / (votes.sum() + 0.1)
-                    judged[key] = (float(score), index.ids[found[:3]].tolist())
-                score, near = judged[key] if some else (index.plain_score, [])
-                scores.append(score)
-                evidence.append(near)
-            if len(judged) > 1 << 16:
-                judged.clear()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(scores, pa.float64()),
-                 pa.array(evidence, pa.list_(batch.schema.field("id").type))], ["id", "score", "evidence"])
-
-    kind = profiles.schema["id"].dataType.simpleString()
-    return profiles.mapInArrow(vote, f"id {kind}, score double, evidence array<{kind}>") \
-        .withColumnRenamed("id", id_column)
+            for first, part in text_parts(batch.column("text")):
+                held = profile(part, vocabulary)
+                values = (1 + np.log(held.counts)) * index.idf[held.terms]
+                values /= np.sqrt(np.bincount(held.rows, values ** 2, len(part)))[held.rows]
+                scores, evidence = [], []
+                for cosines in all_cosines(index, held.rows, held.terms, values, len(part)):
+                    found = greatest(cosines, neighbours)
+                    votes = cosines[found] * index.weights[found]
+                    scores.append((votes @ index.toxic[found] + 0.1 * index.plain_score) / (votes.sum() + 0.1))
+                    evidence.append(index.ids[found[:3]].tolist())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(first, len(part)), pa.array(scores, pa.float64()),
+                     pa.array(evidence, pa.list_(batch.schema.field("id").type))], ["id", "score", "evidence"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(vote, f"id {kind}, score double, evidence array<{kind}>").withColumnRenamed("id", id_column)

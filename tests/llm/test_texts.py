@@ -7,7 +7,7 @@ import pytest
 from corpus_rows import no_docs, odd_docs
 from tickerlake.llm.decontamination import benchmark_passages, passage_distance
 from tickerlake.llm.html import main_text, page_blocks
-from tickerlake.llm.licenses import CUES, NOTICES, license_notices
+from tickerlake.llm.licenses import CUES, NOTICES, NoticeFinder, license_notices
 from tickerlake.llm.urls import judge_urls
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -71,6 +71,15 @@ def test_every_notice_is_found(spark, odd_docs):
     assert license_notices(odd_docs).count() == 0
 
 
+def test_all_notices_of_a_line_are_found():
+    finder = NoticeFinder(NOTICES, 0.8)
+    short = [(name, texts[0]) for name, texts in NOTICES.items() if len(texts[0]) < 60]
+    line = short[:8] + short[:1]
+    assert [n[2] for n in finder.find(" ".join(t for _, t in line).encode())] == [name for name, _ in line]
+    assert [n[2] for n in finder.find(b"Licensed under the BSD 2-Clause License.")] == ["BSD-2-Clause"]
+    assert not finder.find(b"Licensed under CC BY-ND 3.0.")
+
+
 def test_changed_wording_is_reported(spark):
     docs = spark.createDataFrame([(1, "This work was licensed under the GNU General Public License, version 3."),
                                   (2, "A driving license is needed with permission.")], "doc_id long, text string")

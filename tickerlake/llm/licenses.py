@@ -2,7 +2,7 @@
 
 A passage that repeats a license's wording compresses much better when a compressor
 already knows that wording. Each candidate passage is compressed with every template as
-a raw dictionary; the templates that save most are confirmed, or not, by the exact
+a raw dictionary; the templates that save anything are confirmed, or not, by the exact
 differences in wording.
 """
 
@@ -42,17 +42,22 @@ NOTICES = {
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
     "LicenseRef-all-rights-reserved": ["All rights reserved."],
 }
 # Every template holds one of these words.
 CUES = re.compile(rb"licen[cs]|permission|redistribut|rights reserved|public domain", re.IGNORECASE)
-# Templates that are compared word for word with a passage.
-CONFIRMED = 6
+# Words that tell licenses apart: a notice has just those of its template.
+NAMES = frozenset("""apache mit gnu gpl lgpl agpl affero lesser mozilla bsd cc cc0 sa nc nd sharealike noncommercial
+    noderivatives""".split())
 
 
 def _bare_size(text: bytes, known: zstandard.ZstdCompressionDict | None) -> int:
@@ -79,21 +84,30 @@ class NoticeFinder:
                        reverse=True)
         spans = list(WORD.finditer(passage))
         found = []
-        for saving, i in saved[:CONFIRMED]:
+        words = [m[0].lower() for m in spans]
+        for saving, i in saved:
+            if saving <= 0:
+                break
             name, wanted, _ = self.templates[-i]
-            words = [m[0].lower() for m in spans]
-            edits, end = passage_distance(wanted, words)
-            if saving <= 0 or 1 - edits / len(wanted) < self.similarity:
-                continue
-            # The same search backwards from the end finds where the notice begins.
-            length = passage_distance(wanted[::-1], words[:end][::-1])[1]
-            part = words[end - length:end]
-            missing, added = [], []
-            for _, a, b, c, d in (x for x in SequenceMatcher(None, wanted, part, False).get_opcodes() if x[0] != "equal"):
-                missing += [w.decode(errors="replace") for w in wanted[a:b]]
-                added += [w.decode(errors="replace") for w in part[c:d]]
-            found.append((spans[end - length].start(), spans[end - 1].end(), name, saving, 1 - edits / len(wanted),
-                          missing, added))
+            rest = [(0, len(words))]
+            while rest:
+                first, last = rest.pop()
+                edits, end = passage_distance(wanted, words[first:last])
+                if not end or 1 - edits / len(wanted) < self.similarity:
+                    continue
+                end += first
+                # The same search backwards from the end finds where the notice begins.
+                begin = end - passage_distance(wanted[::-1], words[first:end][::-1])[1]
+                # The notice may stand in the passage again.
+                rest += [(first, begin), (end, last)]
+                part, missing, added = words[begin:end], [], []
+                for _, a, b, c, d in (x for x in SequenceMatcher(None, wanted, part, False).get_opcodes() if x[0] != "equal"):
+                    missing += [w.decode(errors="replace") for w in wanted[a:b]]
+                    added += [w.decode(errors="replace") for w in part[c:d]]
+                # "Version 2" is version 2.0.
+                if NAMES.isdisjoint(missing + added) and not any(w.isdigit() and w != "0" for w in missing):
+                    found.append((spans[begin].start(), spans[end - 1].end(), name, saving, 1 - edits / len(wanted),
+                                  missing, added))
         kept: list = []
         for one in sorted(found, key=lambda n: (-round(n[4], 6) * (n[1] - n[0]), n[2])):
             if all(one[1] <= other[0] or one[0] >= other[1] for other in kept):
@@ -126,8 +140,8 @@ def license_notices(docs: DataFrame, text: str = "text", id_column: str = "doc_i
 
     Columns: the identifier, license, start (byte), notice (its text), saved_bytes (by
     which the template shrinks its surroundings), similarity (1 less word edits by the
-    template's words, at least ``similarity``), and the words missing and added. Case
-    and punctuation do not count. Null and empty texts have no notice; repeated rows
+    template's words, at least ``similarity``), and the words missing and added. Names and
+    versions of licenses must match. Case and punctuation do not count. Null and empty texts have no notice; repeated rows
     are searched each on its own; other columns are ignored.
     """
     templates = dict(templates)

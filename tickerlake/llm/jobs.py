@@ -17,6 +17,7 @@ from .exact import exact_duplicates
 from .html import main_text
 from .language import fit_languages, identify_languages
 from .licenses import license_notices
+from .ngram_join import similar_documents
 from .packing import pack_documents
 from .quality import fit_quality, score_quality
 from .sampling import fold, labelled_sample
@@ -105,3 +106,8 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold("doc_id", 3) == 1
     return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of texts that share at least 85 % of their four-word shingles."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), words=4, percent=85)

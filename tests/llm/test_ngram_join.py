@@ -60,7 +60,8 @@ def test_components_equal_all_pairs(spark, monkeypatch, cell, largest, size, per
 
 
 def test_links_missed_by_the_first_round_are_found(spark, monkeypatch):
-    monkeypatch.setattr(ngram_join, "ORDERS", 0)
+    monkeypatch.setattr(ngram_join, "FIRSTS", ngram_join.FIRSTS[:1])
+    monkeypatch.setattr(ngram_join, "ORDERS", 1)
     texts = dict(enumerate(edited_docs(8)))
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     want = plain_components({i: plain_set(t, 4) for i, t in texts.items()}, 85)

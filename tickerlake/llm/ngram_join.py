@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,14 @@ from .storage import LARGEST_BROADCAST, written
 # N-grams in a cell: on average, and at most (but for single larger sets).
 CELL_GRAMS = 1 << 20
 LARGEST_CELL = 1 << 22
+# Sets in a cell on average.
+CELL_SETS = 1000
+# Least number of n-grams of a path that are followed before its branch is judged again.
+STEP = 32
 # Orders in which the first round compares sets that begin with the same n-gram.
-ORDERS = 3
+ORDERS = 2
+FIRSTS = [f"first_{order}" for order in range(ORDERS)]
+NO_GRAM = np.uint64((1 << 64) - 1)
 
 
 def _misses(size: int, percent: int) -> int:
@@ -51,52 +58,52 @@ def set_hash(grams: np.ndarray) -> int:
     return int(mixed(mixed(grams ^ places).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
-def _openings(docs: DataFrame, text: str, id_column: str, words: int, percent: int) -> DataFrame:
-    """One row per document: its id, the size and hash (node) of its set, the first n-grams,
-    how many of them any similar set shares, and among how many the first of these lies."""
-    rows = docs.select(F.col(id_column).cast("long").alias("id"),
-                       F.coalesce(F.col(text), F.lit("")).cast("binary").alias("body"))
+def _openings(texts: DataFrame, words: int, percent: int, whole: bool = False) -> DataFrame:
+    """One row per text (id, body): its id, the size and hash (node) of its set, the first
+    n-grams (with ``whole`` all), how many of them any similar set shares, among how many the
+    first of these lies, and the set's first n-gram in each of several other orders."""
+    names = ["size", "node", "opening", "shares", "within", *FIRSTS]
+    kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32(), *[pa.int64()] * ORDERS]
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(g), set_hash(g), g[:opening_size(len(g), percent)].view(np.int64),
-                      shared_size(len(g), percent), _misses(len(g), percent) + 1)
-                     for g in gram_sets(batch.column("body"), words)]
-            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 5, kinds))],
-                ["id", "size", "node", "opening", "shares", "within"])
-
-    return rows.mapInArrow(opened, "id long, size int, node long, opening array<long>, shares int, within int")
-
-
-def _sets(texts: DataFrame, words: int) -> DataFrame:
-    """(node, size, grams, firsts) of the distinct sets of some texts (body); firsts are the
-    first n-grams in several orders."""
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(gram_sets(batch.column("body"), words))
-            firsts = [[int(mixed(g ^ np.uint64(order << 32)).min().view(np.int64)) for order in range(ORDERS)]
-                      for g in sets]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(set_hash, sets), pa.int64()), pa.array(map(len, sets), pa.int32()),
-                 pa.array([g.tobytes() for g in sets], pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["node", "size", "grams", "firsts"])
-
-    return texts.select("body").mapInArrow(whole, "node long, size int, grams binary, firsts array<long>") \
-        .dropDuplicates(["node"])
+            found = []
+            for grams in gram_sets(batch.column("body"), words):
+                size, misses = len(grams), _misses(len(grams), percent)
+                found.append((size, set_hash(grams), grams[:size if whole else opening_size(size, percent)].view(np.int64),
+                              size - misses if whole else shared_size(size, percent), misses + 1,
+                              *(int(mixed(grams ^ np.uint64(order << 32)).min(initial=NO_GRAM).view(np.int64))
+                                for order in range(ORDERS))))
+            columns = zip(*found) if found else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                                             ["id", *names])
+
+    return texts.select("id", "body").mapInArrow(
+        opened, "id long, size int, node long, opening array<long>, shares int, within int, "
+        + ", ".join(f"{f} long" for f in FIRSTS))
 
 
 def _candidates(opened: DataFrame) -> DataFrame:
-    """(id, node, gram) of the n-grams within which a set first meets any similar set of
-    another ``component``, for documents that share enough n-grams with other components."""
-    grams = opened.select("id", "node", "component", "shares", "within", F.posexplode("opening").alias("place", "gram"))
-    met = grams.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+    """(id, first) of the documents whose openings share enough n-grams with sets of other
+    components; first are those among which any similar set's first common one lies."""
+    grams = opened.select("id", "component", "shares", F.posexplode("opening").alias("place", "gram"), "within") \
+        .withColumn("early", F.col("place") < F.col("within"))
+    # 40 bits tell two components apart here.
+    short = F.shiftrightunsigned("component", 24)
+    met = grams.groupBy("gram").agg(F.min(short).alias("low"), F.max(short).alias("high")) \
         .where("low <> high").select("gram")
-    return grams.join(met, "gram").groupBy("id", "node", "shares").agg(
-        F.count(F.lit(1)).alias("shared"),
-        F.collect_list(F.when(F.col("place") < F.col("within"), F.col("gram"))).alias("first")) \
-        .where("shared >= shares").select("id", "node", "first")
+    return grams.select("gram", "id", "shares", "early").join(met, "gram").groupBy("id").agg(
+        F.count(F.lit(1)).alias("shared"), F.min("shares").alias("shares"),
+        F.collect_set(F.when(F.col("early"), F.col("gram"))).alias("first")).where("shared >= shares").select("id", "first")
+
+
+def _families(rows: DataFrame) -> DataFrame:
+    """(id, tile) such that documents with an n-gram of ``first`` in common share a tile."""
+    grams = rows.select("id", F.explode("first").alias("gram"))
+    lowest = grams.groupBy("gram").agg(F.min("id").alias("other"))
+    found = connected_components(grams.join(lowest, "gram").select(F.col("id").alias("node"), "other"))
+    return rows.select("id").join(found.withColumnRenamed("node", "id"), "id", "left") \
+        .select("id", F.coalesce("component", "id").alias("tile"))
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -129,10 +136,14 @@ class PrefixTree:
             apart = np.flatnonzero(a[:n] != b[:n])
             self.along[i] = apart[0] if len(apart) else n
 
-    def overlaps(self, grams: np.ndarray) -> np.ndarray:
-        """How many of ``grams`` each set holds."""
+    def overlaps(self, grams: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many of ``grams`` each of some sets holds."""
+        if len(others) * len(grams) < int(self.counts[grams].sum()) // 4:
+            places = [np.searchsorted(self.paths[i], grams) for i in others]
+            return np.array([np.count_nonzero(self.paths[i][np.minimum(at, self.lengths[i] - 1)] == grams)
+                             for i, at in zip(others, places)])
         held = self.holders[_ranges(self.starts[grams], self.counts[grams])]
-        return np.bincount(held, minlength=len(self.sizes))
+        return np.bincount(held, minlength=len(self.sizes))[others]
 
     def links(self, labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
         """Pairs of similar sets that connect all sets which chains of similar pairs
@@ -143,24 +154,26 @@ class PrefixTree:
         while branches:
             low, high, depth, others, overlap = branches.pop()
             inside = self.order[low:high]
-            deeper = int(self.along[low + 1:high].min()) if high - low > 1 else len(self.paths[inside[0]])
             if (labels[inside] == labels[inside[0]]).all():
                 apart = labels[others] != labels[inside[0]]
                 others, overlap = others[apart], overlap[apart]
             left = int(self.lengths[inside].max()) - depth
             needed = percent * (self.sizes[others] + int(self.sizes[inside].min()))
-            able = (100 + percent) * (overlap + left) >= needed
+            able = (100 + percent) * np.minimum(overlap + left, self.lengths[others]) >= needed
             others, overlap = others[able], overlap[able]
             if not len(others):
                 continue
+            fork = int(self.along[low + 1:high].min()) if high - low > 1 else len(self.paths[inside[0]])
+            deeper = min(fork, depth + max(STEP, left // 8))
             if deeper > depth:
-                overlap = overlap + self.overlaps(self.paths[inside[0]][depth:deeper])[others]
-            if high - low == 1:
+                overlap = overlap + self.overlaps(self.paths[inside[0]][depth:deeper], others)
+            if deeper < fork:
+                branches.append((low, high, deeper, others, overlap))
+            elif high - low == 1:
                 self._join(inside[0], others, overlap, labels, percent, found)
-                continue
-            cuts = low + 1 + np.flatnonzero(self.along[low + 1:high] == deeper)
-            for a, b in zip([low, *cuts], [*cuts, high]):
-                branches.append((int(a), int(b), deeper, others, overlap))
+            else:
+                cuts = low + 1 + np.flatnonzero(self.along[low + 1:high] == fork)
+                branches += [(int(a), int(b), fork, others, overlap) for a, b in zip([low, *cuts], [*cuts, high])]
         return found
 
     def _join(self, one: int, others: np.ndarray, overlap: np.ndarray, labels: np.ndarray, percent: int,
@@ -173,22 +186,32 @@ class PrefixTree:
             labels[np.isin(labels, joined)] = labels[one]
 
 
-def _links(sets: DataFrame, dealt: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
-    """(node, other) links among the sets that ``dealt`` (node, component, tile) brings together.
+def _links(texts: DataFrame, dealt: DataFrame, words: int, percent: int, all_pairs: bool) -> DataFrame:
+    """(node, other) links among the sets that ``dealt`` (id, node, size, component, tile)
+    brings together; ``texts`` has each id's text as body.
 
     Small tiles share a cell, and one with more n-grams than fit a cell is divided. With
     ``all_pairs`` any two of its parts meet; otherwise each part is compared on its own.
     """
-    sized = dealt.join(sets.select("node", "size"), "node")
-    cells = (sized.agg(F.sum("size")).first()[0] or 0) // CELL_GRAMS + 1
-    crowded = written(sized.groupBy("tile").agg(F.ceil(F.sum("size") / LARGEST_CELL).cast("int").alias("parts"))
+    sets, grams = (x or 0 for x in dealt.agg(F.count("*"), F.sum("size")).first())
+    cells = 1 + max(sets // CELL_SETS, grams // CELL_GRAMS)
+    crowded = written(dealt.groupBy("tile").agg(F.ceil(F.sum("size") / LARGEST_CELL).cast("int").alias("parts"))
                       .where("parts > 1"))
     parts = F.coalesce("parts", F.lit(1))
     own = F.pmod(F.xxhash64("node", "tile"), parts).cast("int")
     mates = F.sequence(F.lit(0), parts - 1) if all_pairs else F.array("own")
-    placed = dealt.join(crowded, "tile", "left").withColumn("own", own).withColumn("mate", F.explode(mates)).select(
-        "node", "component", F.when(F.col("parts").isNull(), F.pmod("tile", F.lit(cells))).otherwise(F.col("tile")).alias("cell"),
-        F.least("own", "mate").alias("low"), F.greatest("own", "mate").alias("high"), "parts").distinct()
+    cell = F.struct(F.when(F.col("parts").isNull(), F.pmod("tile", F.lit(cells))).otherwise(F.col("tile")).alias("tile"),
+                    F.least("own", "mate").alias("low"), F.greatest("own", "mate").alias("high"), parts.alias("parts"))
+    placed = written(dealt.join(crowded, "tile", "left").withColumn("own", own).withColumn("mate", F.explode(mates))
+                     .groupBy("id", "node", "component").agg(F.collect_set(cell).alias("cells")))
+
+    def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(gram_sets(batch.column("body"), words))
+            # An identifier may have other texts too.
+            meant = pa.array([set_hash(g) for g in sets], pa.int64())
+            batch = batch.set_column(3, "grams", pa.array([g.tobytes() for g in sets], pa.binary()))
+            yield batch.filter(pc.equal(meant, batch.column("node")))
 
     def compare(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
@@ -197,8 +220,15 @@ def _links(sets: DataFrame, dealt: DataFrame, percent: int, all_pairs: bool) ->
         pairs = np.array(tree.links(labels, percent), np.int64).reshape(-1, 2)
         return pa.table({"node": nodes[pairs[:, 0]], "other": nodes[pairs[:, 1]]})
 
-    return placed.join(sets.select("node", "grams"), "node").groupBy("cell", "low", "high", "parts") \
-        .applyInArrow(compare, "node long, other long")
+    sets = texts.join(_few(placed), "id").select("node", "component", "cells", "body")
+    kinds = f"node long, component long, cells {placed.schema['cells'].dataType.simpleString()}, grams binary"
+    return sets.mapInArrow(with_grams, kinds).withColumn("cell", F.explode("cells")).drop("cells") \
+        .groupBy("cell").applyInArrow(compare, "node long, other long")
+
+
+def _few(rows: DataFrame) -> DataFrame:
+    """Written rows, to be sent to all executors if they are few."""
+    return F.broadcast(rows) if rows.count() <= LARGEST_BROADCAST else rows
 
 
 def similar_documents(docs: DataFrame, text: str = "text", id_column: str = "doc_id", words: int = 5,
@@ -215,34 +245,34 @@ def similar_documents(docs: DataFrame, text: str = "text", id_column: str = "doc
     have a component_id only where a document with the same set has one. The identifier is
     an integer; other columns are ignored. N-grams and sets are told apart by 64-bit hashes.
     """
-    opened = written(_openings(docs, text, id_column, words, percent))
-    known = opened.where("size > 0 and id is not null")
-    one_each = known.groupBy("node").agg(F.min("id").alias("id"))
-    able = _candidates(known.withColumn("component", F.col("node"))).select("node").distinct()
-    able = written(one_each.join(able, "node"))
-    few = able.count() <= LARGEST_BROADCAST
-    ids = able.select("id").distinct()
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("binary").alias("body")) \
-        .where("body is not null").join(F.broadcast(ids) if few else ids, "id")
-    sets = written(_sets(texts, words))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"),
+                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("body"))
+    opened = _openings(texts, words, percent)
+    prints = written(opened.select("id", "size", "node", *FIRSTS))
+    one_each = prints.where("size > 0 and id is not null").groupBy("node").agg(
+        *[F.min(c).alias(c) for c in ("id", "size", *FIRSTS)])
+    # Openings are read from the texts again each time: they take more room than time.
+    able = _candidates(opened.where("size > 0 and id is not null").withColumn("component", F.col("node"))).select("id")
+    able = written(one_each.join(able, "id"))
 
     # Sets that begin alike in one of several orders: this finds nearly all links cheaply.
-    alike = sets.select("node", F.col("node").alias("component"), F.posexplode("firsts").alias("order", "first")) \
-        .select("node", "component", F.xxhash64("order", "first").alias("tile"))
-    links = written(_links(sets, alike, percent, all_pairs=False))
+    alike = able.select("id", "node", "size", F.col("node").alias("component"), F.posexplode(F.array(*FIRSTS))
+                        .alias("order", "first")).withColumn("tile", F.xxhash64("order", "first"))
+    links = written(_links(texts, alike, words, percent, all_pairs=False))
     components = written(connected_components(links))
 
     # What remains are sets that may still be similar to one of another component.
-    left = known.join(able, ["id", "node"]).join(components, "node", "left") \
-        .withColumn("component", F.coalesce("component", "node"))
-    rest = _candidates(left).select("node", F.explode("first").alias("tile")).distinct() \
-        .join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    links = links.unionAll(_links(sets, written(rest), percent, all_pairs=True))
+    able = written(able.select("id", "node", "size").join(components, "node", "left")
+                   .withColumn("component", F.coalesce("component", "node")))
+    sets = _openings(texts.join(_few(able.select("id")), "id"), words, percent, whole=True)
+    rest = written(_candidates(sets.join(_few(able.select("id", "node", "component")), ["id", "node"])))
+    links = links.unionAll(_links(texts, able.join(_families(rest), "id"), words, percent, all_pairs=True))
     components = written(connected_components(links))
 
-    classes = one_each.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    classes = one_each.select("node", "id").join(components, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
     smallest = classes.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = classes.join(smallest, "component").select("node", "component_id")
-    return opened.join(classes, "node", "left").select(
+    return prints.join(classes, "node", "left").select(
         F.col("id").alias(id_column), F.col("size").cast("long").alias("n_shingles"),
         F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))

@@ -2,6 +2,7 @@
 
 import os
 import re
+import threading
 import uuid
 
 import pytest
@@ -13,7 +14,8 @@ from tickerlake.plans import jobs
 from tickerlake.session import warehouse_dir
 from tickerlake.sources.csv import csv_headers, csv_to_parquet
 from tickerlake.sources.parquet import _open_path, arrow_uri
-from tickerlake.sources.sinks import publish_table, refuse_nested, save_with_connector, write_lake_table
+from tickerlake.sources.sinks import (publish_table, published_tables, refuse_nested, save_with_connector,
+                                      write_lake_table)
 from tickerlake.streaming.jobs import landing_stream
 
 
@@ -71,7 +73,66 @@ def test_partitioned_tables_follow_a_publication(spark, scratch_dir):
     assert publish([(2019, 1), (2020, 2)], "errorifexists") == [(2019, 1), (2020, 2)]
     assert publish([(2020, 7), (2021, 3)], "overwrite") == [(2020, 7), (2021, 3)]
     assert publish([(2020, 8)], "append") == [(2020, 7), (2020, 8), (2021, 3)]
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP VIEW {table}")
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_readers_see_whole_publications_only(spark, partition_by):
+    """Readers that count rows all the while find one publication or the next."""
+    table = f"published_{uuid.uuid4().hex[:8]}"
+    rows = [spark.range(n).selectExpr("id", f"{n} AS n", "id % 3 AS part") for n in (300, 700)]
+    publish_table(rows[0], table, partition_by=partition_by)
+    seen, failed, over = set(), [], threading.Event()
+
+    def read():
+        while not over.is_set():
+            try:
+                seen.add(tuple(spark.sql(f"SELECT count(*), min(n), max(n) FROM {table}").first()))
+            except Exception as error:
+                failed.append(error)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for i in range(1, 7):
+        publish_table(rows[i % 2], table, "overwrite", partition_by=partition_by)
+    over.set()
+    reader.join()
+    assert not failed and seen == {(300, 300, 300), (700, 700, 700)}
+
+
+def test_appends_add_up_until_an_overwrite(spark):
+    table = f"published_{uuid.uuid4().hex[:8]}"
+    one = spark.createDataFrame([(1, "a")], "`Prev Close` int, b string")
+    for mode, rows in (("append", 1), ("append", 2), ("append", 3), ("ignore", 3), ("overwrite", 1)):
+        publish_table(one, table, mode)
+        assert [tuple(r) for r in spark.table(table).collect()] == [(1, "a")] * rows
+    assert len(published_tables(spark, table)) == 1
+    publish_table(one.selectExpr("b", "1L AS c"), table, "overwrite")
+    assert spark.table(table).dtypes == [("b", "string"), ("c", "bigint")]
+
+
+def test_tables_from_elsewhere_are_not_overwritten(spark):
+    table = f"plain_{uuid.uuid4().hex[:8]}"
+    spark.range(2).write.saveAsTable(table)
+    publish_table(spark.range(1), table, "append")
+    with pytest.raises(ValueError, match="drop it first"):
+        publish_table(spark.range(1), table, "overwrite")
+    assert spark.table(table).count() == 3
+
+
+def test_a_merge_keeps_what_only_the_table_holds(spark, scratch_dir):
+    late = spark.read.parquet(f"{tables_dir('odd')}/price_bars.parquet").withColumn(
+        "landed_at", F.greatest("landed_at", F.expr("timestamp'2021-02-01 00:00:00'")))
+    late.write.parquet(f"{scratch_dir}/price_bars.parquet")
+    table = f"bar_history_{uuid.uuid4().hex[:8]}"
+    alone = spark.sql("SELECT 'ONLYHERE' AS symbol, date'2001-01-01' AS trade_date, 1.5D AS close, 7L AS volume, "
+                      "timestamp'2001-01-02 00:00:00' AS landed_at, 'inserted' AS action")
+    publish_table(alone, table)
+    merged = jobs.merge_bars_into_history(spark, scratch_dir, table=table)
+    assert merged.where("symbol = 'ONLYHERE' AND close = 1.5 AND action = 'unchanged'").count() == 1
+    assert merged.where("action = 'inserted'").count() > 0
+    again = jobs.merge_bars_into_history(spark, scratch_dir, table=table)
+    assert again.where("action <> 'unchanged'").count() == 0 and again.count() == merged.count()
 
 
 def test_outputs_stay_apart_from_inputs(spark, scratch_dir):

@@ -318,10 +318,14 @@ def history_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_bars_into_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """The history of rows landed before 2021-01-01 00:00 UTC merged with the batch of rows landed at or
-    after it, written over the history table. The table moves to the merged rows once they are
-    complete, so a failed run leaves the previous ones readable."""
-    merged = versions.merge_bars_into_history(_t(spark, tables_dir, "price_bars"))
+    """The batch of rows landed since 2021-01-01 00:00 UTC merged into the history table, which is
+    replaced in one step once the merged rows are complete. A table that does not exist yet begins
+    with the rows landed before."""
+    bars = _t(spark, tables_dir, "price_bars")
+    if table and spark.catalog.tableExists(table):
+        merged = versions.merge_bars(spark.table(table), bars.where(~versions.landed_before(versions.DEFAULT_CUTOFF)))
+    else:
+        merged = versions.merge_bars_into_history(bars)
     return _published(merged, table, "bar_history", "overwrite")
 
 

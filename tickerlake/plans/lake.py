@@ -5,8 +5,8 @@ scan (one task and one footer read per file). Compaction rewrites the rows
 into files of about a target size, partitioned by the year of the trading
 date (NULL dates in their own partition), range-partitioned on (year,
 symbol, date) so each output file holds a contiguous slice and min/max
-statistics prune well. The new version is written completely before the
-catalog table moves to it, so readers never see a partial table.
+statistics prune well. The new version is written completely before one
+change in the catalog moves readers to it, so they never see a partial table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import year_of
 from tickerlake.session import unique_name
-from tickerlake.sources.sinks import move_table, refuse_nested
+from tickerlake.sources.sinks import refuse_nested, switch_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -35,8 +35,8 @@ def compact(spark: SparkSession, source_dir: str, target_root: str, table: str |
             target_file_bytes: int = TARGET_FILE_BYTES, date_col: str = "trade_date") -> str:
     """Rewrite the Parquet table at ``source_dir`` into about
     ``input size / target_file_bytes`` files partitioned by ``year``, in a
-    new folder under ``target_root``; when ``table`` is given, point that
-    catalog table at the new folder once it is complete. Returns the folder."""
+    new folder under ``target_root``; when ``table`` is given, readers of that
+    name move to the new folder once it is complete. Returns the folder."""
     out = f"{target_root.rstrip('/')}/{unique_name('compacted')}"
     refuse_nested(out, source_dir)
     rows = spark.read.option("recursiveFileLookup", "true").parquet(source_dir)
@@ -46,5 +46,5 @@ def compact(spark: SparkSession, source_dir: str, target_root: str, table: str |
     (keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy("year").parquet(out))
     if table:
-        move_table(spark, table, out, keyed.schema, ["year"])
+        switch_table(spark, table, out, keyed.schema, ["year"])
     return out

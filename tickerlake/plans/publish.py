@@ -19,6 +19,7 @@ from tickerlake.plans.history import stock_history
 from tickerlake.schemas import PRICE_TO_BAR, WIDE_PRICE_TYPES
 from tickerlake.sources.listing import METADATA_MARK, list_objects
 from tickerlake.sources.parquet import conform, parquet_footers, schema_groups
+from tickerlake.session import warehouse_dir
 from tickerlake.sources.sinks import publish_table, refuse_nested, require_connector, save_with_connector
 
 METADATA_TO_LAKE = {"CompanyName": "company_name", "Industry": "industry", "Symbol": "symbol",
@@ -97,8 +98,7 @@ def publish_stock_history(spark: SparkSession, source_dir: str, output_table: st
                           partition_by_year: bool = False, location_root: str | None = None) -> DataFrame:
     """Publish the daily history of the landed folder ``source_dir`` as
     ``output_table``; returns the published rows read back by name."""
-    if location_root:
-        refuse_nested(location_root, source_dir)
+    refuse_nested(f"{location_root or warehouse_dir(spark)}/{output_table}", source_dir)
     publish_table(read_stock_history(spark, source_dir, profile, how), output_table, mode=mode,
                   location_root=location_root, partition_by=["Year"] if partition_by_year else ())
     return spark.table(output_table)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.session import unique_name
+from tickerlake.session import unique_name, warehouse_dir
 
 SAVE_MODES = ("errorifexists", "error", "append", "overwrite", "ignore")
 
@@ -84,62 +84,63 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_table(df: DataFrame, table: str, mode: str = "errorifexists",
                   location_root: str | None = None, partition_by: Sequence[str] = ()) -> None:
-    """Publish ``df`` as the catalog table ``table`` with an explicit save mode.
+    """Publish ``df`` under the catalog name ``table`` with an explicit save mode.
 
-    Without ``location_root`` this is ``saveAsTable``. With it, the table's
-    data lives in version folders under ``location_root``: an overwrite
-    writes a complete new folder first and then moves the table to it, and
-    an append commits whole files, so readers never see a partial table and
-    a failed run leaves the previous rows in place.
+    The rows go to a new table of their own, with files in a new folder under
+    ``location_root`` (the session's warehouse folder unless given), and ``table`` is a view
+    over it. One change of the view moves all readers to the new rows when these are
+    complete: at any moment they see all old or all new rows, partitioned or not, and a
+    failed run leaves the old ones. An append adds its table to those that the view reads.
+
+    Older tables and their files stay for readers that have begun, until somebody drops
+    them; :func:`published_tables` names the ones in use. One job at a time may publish under a
+    name. A table of that name from elsewhere can be appended to, but not overwritten.
     """
     spark = df.sparkSession
     mode = _check_mode(mode)
-    if location_root is None:
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(table)
-        return
     exists = spark.catalog.tableExists(table)
     if exists and mode in ("errorifexists", "error"):
         raise ValueError(f"table {table} already exists")
     if exists and mode == "ignore":
         return
-    if exists and mode == "append":
+    if exists and spark.catalog.getTable(table).tableType != "VIEW":
+        if mode != "append":
+            raise ValueError(f"{table} was not published here and would be missing while it is replaced; drop it first")
         # insertInto goes by position; a partitioned table has its partition columns last.
         df.select(*[f"`{c}`" for c in spark.table(table).columns]).write.insertInto(table)
         return
-    folder = f"{location_root.rstrip('/')}/{unique_name(table.replace('.', '_'))}"
+    folder = f"{(location_root or warehouse_dir(spark)).rstrip('/')}/{unique_name(table.replace('.', '_'))}"
+    if mode == "append" and exists:
+        df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in spark.table(table).schema])
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    move_table(spark, table, folder, df.schema, partition_by)
+    switch_table(spark, table, folder, df.schema, partition_by, add=mode == "append")
 
 
-def move_table(spark: SparkSession, table: str, folder: str, schema: T.StructType,
-               partition_by: Sequence[str] = ()) -> None:
-    """Make ``table`` name the Parquet files in ``folder``, whether or not it exists.
+def published_tables(spark: SparkSession, table: str) -> list[str]:
+    """The tables that the view ``table`` reads, in the order they were published."""
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return re.findall(r"FROM (\S+)", described["View Text"])
 
-    Every partition of a table keeps a location of its own, so a partitioned one is
-    registered anew, as is one whose columns change; only external tables are, whose
-    files stay when the name goes.
-    """
-    if spark.catalog.tableExists(table):
-        partitioned = bool(partition_by) or any(c.isPartition for c in spark.catalog.listColumns(table))
-        columns = [(f.name, f.dataType) for f in schema]
-        if not partitioned and [(f.name, f.dataType) for f in spark.table(table).schema] == columns:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-            spark.catalog.refreshTable(table)
-            return
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is a managed table; publish it without location_root")
-        spark.sql(f"DROP TABLE {table}")
+
+def switch_table(spark: SparkSession, table: str, folder: str, schema: T.StructType,
+                 partition_by: Sequence[str] = (), add: bool = False) -> None:
+    """Make the view ``table`` read the Parquet files in ``folder``, whether or not it exists;
+    with ``add``, besides what it reads already. See :func:`publish_table`."""
+    version = unique_name(f"{table}_version")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} LOCATION '{folder}'")
+    spark.sql(f"CREATE TABLE {version} ({columns}) USING parquet {partitions} LOCATION '{folder}'")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {table}")
+        spark.sql(f"MSCK REPAIR TABLE {version}")
+    exists = spark.catalog.tableExists(table)
+    read = [*(published_tables(spark, table) if add and exists else []), version]
+    names = ", ".join(f"`{f.name}`" for f in schema)
+    rows = " UNION ALL ".join(f"SELECT {names} FROM {one}" for one in read)
+    # ALTER VIEW changes the catalog in one step; CREATE OR REPLACE VIEW drops the view first.
+    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {table} AS {rows}")
 
 
 def require_connector(spark: SparkSession, fmt: str) -> None:

@@ -13,9 +13,9 @@ from tickerlake.operators.dashboards import symbol_lifespans
 from tickerlake.plans import jobs
 from tickerlake.session import warehouse_dir
 from tickerlake.sources.csv import csv_headers, csv_to_parquet
-from tickerlake.sources.parquet import _open_path, arrow_uri
 from tickerlake.sources.sinks import (publish_table, published_tables, refuse_nested, save_with_connector,
                                       write_lake_table)
+from tickerlake.sources.storage import arrow_uri, open_path
 from tickerlake.streaming.jobs import landing_stream
 
 
@@ -188,4 +188,4 @@ def test_storage_schemes_of_footers():
     assert arrow_uri("s3a://bucket/folder/a.parquet") == "s3://bucket/folder/a.parquet"
     assert arrow_uri("hdfs://host/a.parquet") == "hdfs://host/a.parquet"
     with pytest.raises(ValueError, match="nowhere"):
-        _open_path("nowhere://bucket/a.parquet")
+        open_path("nowhere://bucket/a.parquet")

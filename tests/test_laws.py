@@ -5,15 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import re
 import zipfile
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from conftest import plan_of
 
 from tickerlake.functions.headers import audit_key, normalize_headers, table_name_of
 from tickerlake.operators.numbering import number_rows
 from tickerlake.plans.history import stock_history
 from tickerlake.schemas import BAR_COLUMNS, BAR_SCHEMA, SALARY_SCHEMA
-from tickerlake.sources import archives, catalog, csv as csv_source, sinks
+from tickerlake.sources import archives, catalog, csv as csv_source, parquet, sinks
 from tickerlake.streaming import jobs as streams
 
 UTC = dt.timezone.utc
@@ -135,6 +140,64 @@ def _zip_bytes(members: dict[str, str]) -> bytes:
     return buf.getvalue()
 
 
+def test_an_external_table_follows_its_files(spark, scratch_dir):
+    for name, rows in (("old", 1), ("new", 5)):
+        spark.range(rows).write.parquet(f"{scratch_dir}/{name}")
+    spark.range(7).selectExpr("id", "'x' AS b").write.option("header", True).csv(f"{scratch_dir}/text")
+    register = lambda path, *fmt: catalog.register_external_table(spark, "laws_moved", f"{scratch_dir}/{path}", *fmt)
+    assert [register(p).count() for p in ("old", "new", "new/", "old")] == [1, 5, 5, 1]
+    assert register("text", "csv").columns == ["id", "b"] and spark.table("laws_moved").count() == 7
+    assert spark.read.parquet(f"{scratch_dir}/new").count() == 5
+    spark.range(1).write.saveAsTable("laws_managed")
+    with pytest.raises(ValueError, match="not an external table"):
+        catalog.register_external_table(spark, "laws_managed", f"{scratch_dir}/old")
+
+
+def test_members_are_tasks_of_their_own_and_blank_lines_no_records(spark, scratch_dir):
+    # Made-up archive members for the test.
+    for name, lines in (("a", "x,y\n\n1,2\n  \r\n3,4\n\n\n"), ("b", "\nx,y\n5,6")):
+        with open(os.path.join(scratch_dir, f"{name}.zip"), "wb") as fh:
+            fh.write(_zip_bytes({"deep/1.csv": lines, "deep/2.CSV": lines, "empty.csv": "", "readme.md": "no\n"}))
+    found = archives.zip_scan(spark, scratch_dir)
+    a, b = [(1, "1,2"), (2, "3,4")], [(1, "5,6")]
+    want = [(f"{n}.zip", m, *r) for n, rows in (("a", a), ("b", b)) for m in ("deep/1.csv", "deep/2.CSV") for r in rows]
+    assert sorted(map(tuple, found.collect())) == want
+    assert found.rdd.getNumPartitions() == 8
+    assert found.rdd.glom().map(lambda rows: len({(r.archive, r.member) for r in rows})).max() == 1
+
+
+def test_a_damaged_member_fails_the_job(spark, scratch_dir):
+    body = _zip_bytes({"a.csv": "x\n1\n", "readme.md": "some words"})
+    with open(os.path.join(scratch_dir, "a.zip"), "wb") as fh:
+        fh.write(body.replace(b"some words", b"same words"))
+    with pytest.raises(Exception, match="corrupt member readme.md"):
+        archives.zip_scan(spark, scratch_dir).collect()
+
+
+def test_two_spellings_of_a_column_are_merged_or_fail(spark, scratch_dir):
+    def scan(name, rows):
+        # Columns landed under an old and a new spelling, made up for the test.
+        spark.createDataFrame(rows, "Symbol string, `Prev Close` double, PrevClose double, Trades long") \
+            .write.parquet(f"{scratch_dir}/{name}")
+        return parquet.union_price_files(spark, f"{scratch_dir}/{name}")
+
+    merged = scan("agree", [("A", 1.0, None, 1), ("B", None, 2.0, 2), ("C", 3.0, 3.0, None), ("D", None, None, 4)])
+    assert sorted((r.Symbol, r.PrevClose) for r in merged.collect()) == [("A", 1.0), ("B", 2.0), ("C", 3.0), ("D", None)]
+    with pytest.raises(Exception, match="PrevClose has several values in one row: 1.0, 2.0"):
+        scan("differ", [("A", 1.0, 2.0, 1)]).collect()
+
+
+def test_no_task_numbers_a_whole_symbol(spark):
+    rows = spark.range(5000).selectExpr("if(id % 5 = 0, NULL, 'HOT') AS symbol",
+                                        "date_add(date'2001-01-01', cast(id % 4001 AS int)) AS trade_date", "id % 3 AS v")
+    rows = rows.unionAll(spark.createDataFrame([("HOT", None, 1), ("HOT", None, 1), (None, None, 0)], rows.schema))
+    found = number_rows(rows, "symbol", ["trade_date", "v"])
+    plain = Window.partitionBy("symbol").orderBy(F.asc_nulls_first("trade_date"), "v")
+    want = rows.withColumn("Row_number", F.row_number().over(plain))
+    assert found.exceptAll(want).isEmpty() and found.count() == 5003
+    assert re.search(r"hashpartitioning\(symbol#\d+, _section#\d+", plan_of(found))
+
+
 def test_zip_records_and_failures(spark, scratch_dir):
     # Made-up archive members for the test, including a quoted line break.
     good = _zip_bytes({"a.csv": 'x,y\n1,"two\nlines"\r\n3,"say ""hi"""\n', "note.txt": "skip me\n"})

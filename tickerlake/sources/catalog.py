@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.functions.headers import table_name_of
+from tickerlake.sources.sinks import plain_path
 
 
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                             schema: T.StructType | None = None, **options: str) -> DataFrame:
-    """Register ``name`` over the folder and format that were written, unless
-    it already exists, and return the table read through the name."""
+    """Register ``name`` over the folder and format that were written, and return
+    the table read through the name.
+
+    Registering the same again changes nothing. A name that stands for another
+    folder or format is registered anew, and the files there stay; a name that is
+    not an external table's is refused.
+    """
+    if spark.catalog.tableExists(name):
+        known = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if known.get("Type") != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table")
+        if plain_path(known["Location"]) != plain_path(path) or known["Provider"].lower() != fmt.lower():
+            spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
         if fmt == "csv":
             options = {"header": "true", "escape": '"', "multiLine": "true", **options}

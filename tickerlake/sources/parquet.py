@@ -20,6 +20,7 @@ of distinct schemas, not the number of files.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 
 from tickerlake.functions.headers import canonical_header
 from tickerlake.schemas import WIDE_PRICE_TYPES
+from tickerlake.sources.storage import open_path
 
 FOOTER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -38,35 +40,12 @@ FOOTER_SCHEMA = T.StructType([
 ])
 
 
-# Storage schemes that PyArrow knows under another name than Spark.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def arrow_uri(uri: str) -> str:
-    """A file URI as Spark lists it, under the scheme name that PyArrow knows."""
-    scheme, colon, rest = uri.partition(":")
-    return ARROW_SCHEMES.get(scheme, scheme) + colon + rest
-
-
-def _open_path(uri: str) -> tuple[object, str]:
-    """A PyArrow filesystem and path for a file URI as Spark lists it."""
-    from urllib.parse import unquote, urlparse
-
-    import pyarrow.fs as pafs
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), unquote(urlparse(uri).path)
-    try:
-        return pafs.FileSystem.from_uri(arrow_uri(uri))
-    except (ValueError, NotImplementedError) as error:
-        raise ValueError(f"cannot read file footers from {uri}") from error
-
-
 def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow.parquet as pq
     for batch in batches:
         rows = []
         for uri in batch["path"]:
-            fs, path = _open_path(uri)
+            fs, path = open_path(uri)
             with fs.open_input_file(path) as fh:
                 meta = pq.ParquetFile(fh)
                 schema = meta.schema_arrow
@@ -114,23 +93,36 @@ def _date_from(col: Column, arrow_type: str) -> Column:
     return F.lit(None).cast("date")
 
 
+def _agreeing(target: str, values: list[Column]) -> Column:
+    """The one value that a row has under several spellings of a column; the job fails where
+    two of them hold different values, rather than drop one."""
+    value = F.coalesce(*values)
+    if len(values) == 1:
+        return value
+    clash = reduce(Column.__or__, [v.isNotNull() & (v != value) for v in values[1:]])
+    message = F.concat(F.lit(f"{target} has several values in one row: "), F.concat_ws(", ", *[v.cast("string") for v in values]))
+    return F.when(clash, F.raise_error(message)).otherwise(value)
+
+
 def conform(df: DataFrame, schema: list[tuple[str, str]], targets: dict[str, T.DataType],
             date_as_text: bool = False) -> list[Column]:
     """Select list mapping a group's stored columns to ``targets`` by
-    canonical name; absent targets become typed NULLs."""
-    by_name = {canonical_header(name): (name, typ) for name, typ in schema}
+    canonical name; absent targets become typed NULLs. Columns that are
+    spellings of one target are merged row by row."""
+    by_name: dict[str, list[tuple[str, str]]] = {}
+    for name, typ in schema:
+        by_name.setdefault(canonical_header(name), []).append((name, typ))
     out = []
     for target, dtype in targets.items():
         if target not in by_name:
             out.append(F.lit(None).cast(dtype).alias(target))
             continue
-        name, typ = by_name[target]
-        col = F.col(f"`{name}`")
         if target == "Date":
-            value = _date_from(col, typ)
+            value = _agreeing(target, [_date_from(F.col(f"`{name}`"), typ) for name, typ in by_name[target]])
             out.append((F.date_format(value, "yyyy-MM-dd") if date_as_text else value).alias(target))
         else:
-            out.append(col.cast(dtype).alias(target))
+            value = _agreeing(target, [F.col(f"`{name}`").cast(dtype) for name, _ in by_name[target]])
+            out.append(value.alias(target))
     return out
 
 

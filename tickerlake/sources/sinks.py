@@ -20,7 +20,8 @@ from tickerlake.session import unique_name, warehouse_dir
 SAVE_MODES = ("errorifexists", "error", "append", "overwrite", "ignore")
 
 
-def _norm(path: str) -> str:
+def plain_path(path: str) -> str:
+    """A path in one form, whether or not it names the local scheme or ends in a slash."""
     p = path[len("file:"):] if path.startswith("file:") else path
     while p.startswith("//"):
         p = p[1:]
@@ -29,9 +30,9 @@ def _norm(path: str) -> str:
 
 def refuse_nested(target: str, *sources: str) -> None:
     """Fail when ``target`` is one of ``sources``, lies inside one or holds one."""
-    t = _norm(target)
+    t = plain_path(target)
     for source in sources:
-        s = _norm(source)
+        s = plain_path(source)
         if t == s or t.startswith(s + "/"):
             raise ValueError(f"output {target} lies inside the input {source}")
         if s.startswith(t + "/"):
@@ -48,7 +49,7 @@ def _input_roots(df: DataFrame) -> list[str]:
     """Folders a write must stay out of: those of the frame's input files, or
     the table's own where they lie in its partitions (``column=value``)."""
     from urllib.parse import unquote
-    folders = (unquote(_norm(f)).rpartition("/")[0] for f in df.inputFiles())
+    folders = (unquote(plain_path(f)).rpartition("/")[0] for f in df.inputFiles())
     return sorted({re.split(r"/[^/=]+=", folder, maxsplit=1)[0] for folder in folders})
 
 

@@ -111,3 +111,35 @@ def test_url_rules(spark, url, want):
     pages = spark.createDataFrame([(1, url, "h")], "page_id long, url string, host string")
     assert tuple(judge_urls(pages, rules).first())[1:] == want
     assert judge_urls(pages, rules.limit(0)).first().verdict == "allow"
+
+
+def texts_of(spark, bodies):
+    """The main texts of pages of one host, with made-up sentences."""
+    rows = [(i, "https://made.example/page", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    return {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def article(i, plain=True):
+    told = [f"Sentence {k} of story {i} tells something {i * k % 7919} else." for k in range(5)]
+    body = "".join(f"<p>{t}</p>" for t in told)
+    return (f"<div>{body}</div>" if plain else f"<article>{body}</article>"), "\n\n".join(told)
+
+
+@pytest.mark.parametrize("pages", [3, 100, 1000])
+def test_adverts_go_however_many_pages_a_host_has(spark, pages):
+    stories = [article(i) for i in range(pages)]
+    found = texts_of(spark, [f'{html}<div class="advert">Buy number {i} now</div>' for i, (html, _) in enumerate(stories)])
+    assert found == {i: text for i, (_, text) in enumerate(stories)}
+
+
+@pytest.mark.parametrize("copies, others", [(20, 0), (600, 400), (1, 0)])
+def test_copies_of_a_page_keep_their_text(spark, copies, others):
+    stories = [article(-1)] * copies + [article(i) for i in range(others)]
+    menu = '<div class="links"><p>Home</p><p>About us</p></div>' if others else ""
+    found = texts_of(spark, [menu + html for html, _ in stories])
+    assert found == {i: text for i, (_, text) in enumerate(stories)}
+
+
+def test_stray_quotes_in_tags(spark):
+    found = texts_of(spark, ["<p title=it's>Hello world isn't it</p>", '<p title = "a > b" class=\'c>d\'>Two</p>', '<p title="open>Three</p><p>Four</p>'])
+    assert found[0] == "Hello world isn't it" and found[1] == "Two" and "Four" in found[2]

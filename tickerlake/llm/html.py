@@ -2,8 +2,9 @@
 
 The pages of a host are merged into one tree of elements. An element whose content is
 much the same from page to page tells little: its importance is the entropy of its
-contents over the host's pages, corrected, where pages are few, by what the element's
-name suggests. Branches of low importance are taken out of every page, the rest is its
+contents over the host's pages, as a share of what it could be: pages that are copies of
+one another have the same contents without being less important for it. What the element's
+name suggests corrects it. Branches of low importance are taken out of every page, the rest is its
 text.
 """
 
@@ -17,7 +18,7 @@ from html import unescape
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import written
@@ -41,15 +42,21 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alerts?|popup|modal|overlay|"
     r"side-?bar|menu|nav\w*|breadcrumbs?|footer|header|masthead|related|recommend\w*|share|sharing|social|"
     r"subscribe|newsletter|login|signup|widget|pagination|pager|toolbar)(?:$|[\s_-])", re.IGNORECASE)
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?/][^>]*>?|[a-zA-Z][^>]*(?:>|\Z))""",
+TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>|[!?/][^>]*>?|[a-zA-Z][^>]*(?:>|\Z))""",
                  re.DOTALL)
-ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))""")
 
-# Pages that the name of an element counts for, and what it says: 0 for page
-# furniture, else NEUTRAL.
-NAMED_PAGES, UNNAMED_PAGES, NEUTRAL = 100, 20, 0.8
+# Classes of elements around an article, whatever else they are called.
+AROUND = re.compile(r"(?:^|\s)(?:content|article|main|entry|story|post)(?:$|\s)", re.IGNORECASE)
+
+# Varied contents make an element no more important than this if its name is one of page
+# furniture, as adverts and notices vary too. Other names say NEUTRAL, for as much as
+# UNNAMED_PAGES pages.
+NAMED, UNNAMED_PAGES, NEUTRAL = 0.5, 20, 0.8
 LEAST_IMPORTANCE = 0.6
 LARGEST_BROADCAST = 100_000
+# The branch that stands for whole pages.
+PAGE = 0
 
 
 def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
@@ -138,11 +145,13 @@ def style_tree(pages: DataFrame) -> DataFrame:
         for batch in batches:
             seen: Counter = Counter()
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                seen[host, PAGE, False, _number(html)] += 1
                 for elements, text in page_blocks(html):
                     content = None
                     for branch in branches(elements):
                         content = content or _number(text)
-                        named = bool(FURNITURE.search(branch.rpartition("/")[2].partition(".")[2]))
+                        name = branch.rpartition("/")[2].partition(".")[2]
+                        named = bool(FURNITURE.search(name)) and not AROUND.search(name)
                         seen[host, _number(branch), named, content] += 1
             keys = list(zip(*seen)) or [[], [], [], []]
             yield pa.RecordBatch.from_arrays(
@@ -154,10 +163,15 @@ def style_tree(pages: DataFrame) -> DataFrame:
         .groupBy("host", "branch", "named", "content").agg(F.sum("n").alias("n"))
     merged = counted.groupBy("host", "branch", "named").agg(
         F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("repeated"))
-    entropy = F.when(F.col("all") > 1, 1 - F.col("repeated") / (F.col("all") * F.log("all"))).otherwise(1.0)
-    trust = F.when(F.col("named"), F.lit(NAMED_PAGES)).otherwise(F.lit(UNNAMED_PAGES))
-    said = F.when(F.col("named"), F.lit(0.0)).otherwise(F.lit(NEUTRAL))
-    return merged.select("host", "branch", ((F.col("all") * entropy + trust * said) / (F.col("all") + trust)).alias("importance"))
+    # Whole pages stand under a branch of their own. Their entropy lacks this much for copies.
+    merged = merged.withColumn("copied", F.max(F.when(F.col("branch") == PAGE, F.col("repeated") / F.col("all"))).over(
+        Window.partitionBy("host")))
+    possible = F.log("all") - F.col("copied")
+    entropy = F.when(possible > 1e-9, F.least(F.lit(1.0), (F.log("all") - F.col("repeated") / F.col("all")) / possible)).otherwise(1.0)
+    known = F.col("all") * F.exp(-F.col("copied"))
+    unnamed = (known * entropy + UNNAMED_PAGES * NEUTRAL) / (known + UNNAMED_PAGES)
+    return merged.where(F.col("branch") != PAGE).select(
+        "host", "branch", F.when(F.col("named"), NAMED * entropy).otherwise(unnamed).alias("importance"))
 
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url", id_column: str = "page_id") -> DataFrame:

@@ -76,8 +76,9 @@ def test_openings_of_similar_sets_share_enough():
         a = set(rng.choice(400, n, replace=False).tolist())
         b = set(rng.permutation(list(a))[:max(1, n - int(rng.integers(0, 9)))].tolist()) | set(rng.choice(400, int(rng.integers(0, 9))).tolist())
         if similar(a, b, percent):
-            first = [set(sorted(s)[:ngram_join.opening_size(len(s), percent)]) for s in (a, b)]
-            assert len(first[0] & first[1]) >= max(ngram_join.shared_size(len(s), percent) for s in (a, b))
+            for more in (ngram_join.SHORT, ngram_join.LONG):
+                first = [set(sorted(s)[:ngram_join.opening_size(len(s), percent, more)]) for s in (a, b)]
+                assert len(first[0] & first[1]) >= max(ngram_join.shared_size(len(s), percent, more) for s in (a, b))
 
 
 def test_tree_links_connect_what_pairs_connect():

@@ -30,6 +30,9 @@ LARGEST_CELL = 1 << 22
 CELL_SETS = 1000
 # Least number of n-grams of a path that are followed before its branch is judged again.
 STEP = 32
+# Percent of a set that its opening holds beyond what similar sets may lack: for all
+# documents, and for those that may have a partner.
+SHORT, LONG = 10, 40
 # Orders in which the first round compares sets that begin with the same n-gram.
 ORDERS = 2
 FIRSTS = [f"first_{order}" for order in range(ORDERS)]
@@ -41,15 +44,15 @@ def _misses(size: int, percent: int) -> int:
     return size - -(-percent * size // 100)
 
 
-def opening_size(size: int, percent: int) -> int:
+def opening_size(size: int, percent: int, more: int = SHORT) -> int:
     """How many n-grams open a set of ``size``. Similar sets have ``shared_size`` n-grams
-    in common within their openings, at least."""
-    return min(size, _misses(size, percent) + max(1, size // 10))
+    in common within their openings, at least; the larger ``more`` is, the more."""
+    return min(size, _misses(size, percent) + max(1, more * size // 100))
 
 
-def shared_size(size: int, percent: int) -> int:
+def shared_size(size: int, percent: int, more: int = SHORT) -> int:
     """N-grams that the opening of a set shares with that of any similar set."""
-    return max(1, (size - _misses(size, percent)) // 10)
+    return max(1, more * (size - _misses(size, percent)) // 100)
 
 
 def set_hash(grams: np.ndarray) -> int:
@@ -58,9 +61,9 @@ def set_hash(grams: np.ndarray) -> int:
     return int(mixed(mixed(grams ^ places).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
-def _openings(texts: DataFrame, words: int, percent: int, whole: bool = False) -> DataFrame:
+def _openings(texts: DataFrame, words: int, percent: int, more: int = SHORT) -> DataFrame:
     """One row per text (id, body): its id, the size and hash (node) of its set, the first
-    n-grams (with ``whole`` all), how many of them any similar set shares, among how many the
+    n-grams (see ``opening_size``), how many of them any similar set shares, among how many the
     first of these lies, and the set's first n-gram in each of several other orders."""
     names = ["size", "node", "opening", "shares", "within", *FIRSTS]
     kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32(), *[pa.int64()] * ORDERS]
@@ -69,9 +72,9 @@ def _openings(texts: DataFrame, words: int, percent: int, whole: bool = False) -
         for batch in batches:
             found = []
             for grams in gram_sets(batch.column("body"), words):
-                size, misses = len(grams), _misses(len(grams), percent)
-                found.append((size, set_hash(grams), grams[:size if whole else opening_size(size, percent)].view(np.int64),
-                              size - misses if whole else shared_size(size, percent), misses + 1,
+                size = len(grams)
+                found.append((size, set_hash(grams), grams[:opening_size(size, percent, more)].view(np.int64),
+                              shared_size(size, percent, more), _misses(size, percent) + 1,
                               *(int(mixed(grams ^ np.uint64(order << 32)).min(initial=NO_GRAM).view(np.int64))
                                 for order in range(ORDERS))))
             columns = zip(*found) if found else [[]] * len(names)
@@ -264,7 +267,7 @@ def similar_documents(docs: DataFrame, text: str = "text", id_column: str = "doc
     # What remains are sets that may still be similar to one of another component.
     able = written(able.select("id", "node", "size").join(components, "node", "left")
                    .withColumn("component", F.coalesce("component", "node")))
-    sets = _openings(texts.join(_few(able.select("id")), "id"), words, percent, whole=True)
+    sets = _openings(texts.join(_few(able.select("id")), "id"), words, percent, LONG)
     rest = written(_candidates(sets.join(_few(able.select("id", "node", "component")), ["id", "node"])))
     links = links.unionAll(_links(texts, able.join(_families(rest), "id"), words, percent, all_pairs=True))
     components = written(connected_components(links))

@@ -24,10 +24,12 @@ from .ngrams import gram_sets
 from .storage import LARGEST_BROADCAST, written
 
 # N-grams in a cell: on average, and at most (but for single larger sets).
-CELL_GRAMS = 1 << 20
-LARGEST_CELL = 1 << 22
+CELL_GRAMS = 1 << 19
+LARGEST_CELL = 1 << 21
 # Sets in a cell on average.
 CELL_SETS = 1000
+# Texts whose n-grams a task holds at once.
+TEXTS_AT_ONCE = 500
 # Least number of n-grams of a path that are followed before its branch is judged again.
 STEP = 32
 # Percent of a set that its opening holds beyond what similar sets may lack: for all
@@ -61,6 +63,12 @@ def set_hash(grams: np.ndarray) -> int:
     return int(mixed(mixed(grams ^ places).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _openings(texts: DataFrame, words: int, percent: int, more: int = SHORT) -> DataFrame:
     """One row per text (id, body): its id, the size and hash (node) of its set, the first
     n-grams (see ``opening_size``), how many of them any similar set shares, among how many the
@@ -69,11 +77,11 @@ def _openings(texts: DataFrame, words: int, percent: int, more: int = SHORT) ->
     kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32(), *[pa.int64()] * ORDERS]
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = []
             for grams in gram_sets(batch.column("body"), words):
                 size = len(grams)
-                found.append((size, set_hash(grams), grams[:opening_size(size, percent, more)].view(np.int64),
+                found.append((size, set_hash(grams), grams[:opening_size(size, percent, more)].view(np.int64).copy(),
                               shared_size(size, percent, more), _misses(size, percent) + 1,
                               *(int(mixed(grams ^ np.uint64(order << 32)).min(initial=NO_GRAM).view(np.int64))
                                 for order in range(ORDERS))))
@@ -209,7 +217,7 @@ def _links(texts: DataFrame, dealt: DataFrame, words: int, percent: int, all_pai
                      .groupBy("id", "node", "component").agg(F.collect_set(cell).alias("cells")))
 
     def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = list(gram_sets(batch.column("body"), words))
             # An identifier may have other texts too.
             meant = pa.array([set_hash(g) for g in sets], pa.int64())

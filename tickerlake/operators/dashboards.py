@@ -191,15 +191,16 @@ def approx_close_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFra
     return q.select("symbol", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_active_symbols(bars: DataFrame, companies: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_active_symbols(bars: DataFrame, companies: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated number of distinct symbols trading per year and industry,
-    from mergeable HLL sketches (relative error about 1.6% at lg_k=12, and
-    exact while a group holds few symbols)."""
+    from mergeable HLL sketches (relative error about 0.8% at lg_k=14, and
+    exact while a group holds few symbols). Sketches pass over empty text, so
+    they take hashes of the symbols."""
     keyed = bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
     labelled = (attach_industry(keyed.select("symbol", "trade_date"), companies, default="unknown")
                 .withColumn("year", year_of(F.col("trade_date"))))
     return (labelled.groupBy("year", "industry")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("symbol", lg_k)).alias("active")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("symbol"), lg_k)).alias("active")))
 
 
 # Expected-result SQL (DuckDB dialect): the tests compare each query with it.

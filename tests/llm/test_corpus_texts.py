@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from corpus_rows import no_docs, odd_docs
-from tickerlake.llm.decontamination import benchmark_passages, passage_distance
+from tickerlake.llm.decontamination import benchmark_passages, filter_bits, in_filter, key_filter, passage_distance
 from tickerlake.llm.html import main_text, page_blocks
 from tickerlake.llm.licenses import CUES, NOTICES, NoticeFinder, license_notices
 from tickerlake.llm.urls import judge_urls
@@ -45,15 +47,44 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
             (edited if i % 8 == 0 else leaks).add((i, i % 40))
             at = rng.randint(0, len(text))
             text[at:at] = item
+        if i % 50 == 0:
+            text += ["w1", "w2"]
         docs.append((i, ", ".join(text).upper()))
     benchmark = spark.createDataFrame(
         [(i, " ".join(t)) for i, t in enumerate(items)] + [(90, None), (91, ""), (92, "w1 w2")], "item_id long, text string")
     found = benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    short = {(i, 92) for i, text in docs if "W1, W2," in text + ","}
+    leaks |= short
     pairs = {(r.doc_id, r.item_id) for r in found}
     assert leaks <= pairs <= leaks | edited and len(pairs & edited) >= 0.9 * len(edited)
     assert {r.edits for r in found if (r.doc_id, r.item_id) in leaks} == {0}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    """Made-up items: two of few words, and three in scripts without spaces."""
+    items = {1: "Name the river", 2: "yes", 3: "\u8bf7\u95ee\u8fd9\u6761\u6cb3\u6d41\u7684\u540d\u5b57\u662f\u4ec0\u4e48"
+                "\u5b83\u4ece\u54ea\u5ea7\u5c71\u91cc\u6d41\u51fa\u6765\u53c8\u6d41\u5411\u54ea\u7247\u6d77",
+             4: "\u4f55\u3067\u3059\u304b", 5: "\u0e41\u0e21\u0e48\u0e19\u0e49\u0e33\u0e2a\u0e32\u0e22\u0e19\u0e35\u0e49"}
+    around = "\u4eca\u5929\u5929\u6c14\u5f88\u597d"
+    docs = [(1, "Yes. Please name the\nRIVER, then stop."), (2, "name this river; yes"), (3, around * 9 + items[3] + around),
+            (4, around + items[3].replace("\u540d", "\u3001") + around), (5, f"({items[4]})"), (6, items[5] * 2), (7, around * 40),
+            (8, (around * 30000 + "\n") + around * 30000 + items[3] + "\n" + around * 60000)]
+    found = benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {
+        (1, 1, 0), (3, 3, 0), (4, 3, 1), (5, 4, 0), (6, 5, 0), (8, 3, 0)}
+    assert next(r.passage for r in found if r.doc_id == 1).startswith("name the\nRIVER")
+
+
+def test_few_windows_pass_the_filter_of_a_large_benchmark(spark):
+    rng = np.random.default_rng(5)
+    held, others = (rng.integers(0, 1 << 63, n, np.uint64) * np.uint64(2) for n in (400_000, 630_000))
+    kept = key_filter(spark.createDataFrame(pd.DataFrame({"key": held.view(np.int64)})), filter_bits(len(held)))
+    assert in_filter(kept, held).all()
+    # Windows of 63 keys each.
+    assert in_filter(kept, others.reshape(63, -1)).any(axis=0).mean() < 0.05
+
+
 def test_no_benchmark_and_odd_documents(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, " ".join(f"word{i}" for i in range(100, 130)))], "item_id long, text string")
     assert [r.doc_id for r in benchmark_passages(odd_docs, benchmark).collect()] == [7]

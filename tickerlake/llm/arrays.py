@@ -71,7 +71,7 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES, overlap: int = 0) -> Itera
     """Cut a column into blocks of about ``size`` bytes, between texts or else at
     white space, so that no word is divided; a longer run without white space
     stays whole. A block that goes on with a text repeats its last ``overlap`` bytes,
-    less a word. Empty texts appear in no block."""
+    less a word, or less part of a character where they hold no white space. Empty texts appear in no block."""
     data, at = flat_text(column)
     begin = 0
     while begin < len(data):
@@ -96,7 +96,9 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES, overlap: int = 0) -> Itera
         full = np.diff(np.append(starts, end - begin)) > 0
         yield Block(data[begin:end], starts[full], np.arange(first, last)[full])
         if overlap and end < len(data) and end != at[np.searchsorted(at, end)]:
-            gap = np.flatnonzero(BYTE_KINDS[data[end - overlap:end]] == SPACE) if end - overlap > begin else []
+            repeated = data[end - overlap:end] if end - overlap > begin else data[:0]
+            gap = np.flatnonzero(BYTE_KINDS[repeated] == SPACE)
+            gap = gap if len(gap) else np.flatnonzero((repeated & 0xC0) != 0x80)
             end -= overlap - int(gap[0]) if len(gap) else 0
         begin = end
 

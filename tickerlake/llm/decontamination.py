@@ -5,11 +5,13 @@ an edit changes only a few places, so edit distance becomes Hamming distance. Sa
 of the places then make hash keys: a window of an item and one of a document with few
 edits between them share one of the keys with the wanted probability. Pairs that do
 are confirmed by their exact edit distance.
+
+Items too short for any edit are looked for whole, at every word. In scripts written
+without spaces each character is a word.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from math import ceil, log
@@ -19,18 +21,66 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import blocks, mixed, words
+from .arrays import BYTE_KINDS, LOWER_CASE, MARK, WORD, Block, Words, blocks, mixed, run_hashes
 from .storage import written
 
-# Items of fewer words name no passage of their own.
-LEAST_WORDS = 5
+# One edit is too many for items of fewer words, at the usual similarity.
+LEAST_EDITED_WORDS = 5
 # Places in a sample, and the share of places that survive the edits allowed.
 SAMPLED, SURVIVING = 6, 0.6
-# Slots of the filter that keeps document windows without a counterpart from moving.
-FILTER_BITS = 24
+# The filter that keeps document windows without a counterpart from moving looks at this
+# many bits for a key. It has so many bits for each key of the benchmark, within these
+# bounds (as powers of two); beyond the last, more windows move, but none is lost.
+FILTER_PROBES, BITS_PER_KEY, LEAST_BITS, MOST_BITS = 4, 32, 20, 31
 # Windows hashed at a time, so that their keys stay in a core's cache.
 WINDOWS_AT_ONCE = 4096
-WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+BYTE_VALUES = np.where(BYTE_KINDS == WORD, np.random.default_rng(577).integers(1, 1 << 63, 256, np.uint64)[LOWER_CASE], 0)
+# Thai and Lao, Burmese, Khmer, kana and ideographs, compatibility ideographs.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x9FFF), (0xF900, 0xFAFF)]
+# General, ideographic and full-width punctuation.
+PUNCTUATION = [(0x2000, 0x206F), (0x3000, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+ALONE, GAP = 1, 2
+
+
+def character_roles() -> np.ndarray:
+    """ALONE for characters that are words of their own, GAP for punctuation, else 0, by code point."""
+    roles = np.zeros(1 << 16, np.uint8)
+    for role, ranges in ((ALONE, UNSPACED), (GAP, PUNCTUATION)):
+        for first, last in ranges:
+            roles[first:last + 1] = role
+    return roles
+
+
+ROLES = character_roles()
+
+
+def words(block: Block) -> Words:
+    """The words of a block in order: runs of letters and digits, and single characters of
+    scripts without spaces."""
+    data, kinds, values = block.data, BYTE_KINDS[block.data], BYTE_VALUES[block.data]
+    fresh = np.zeros(len(data) + 4, bool)
+    # Characters of three and four bytes.
+    wide = np.flatnonzero(data[:-2] >= 0xE0)
+    lead, second, third = (data[wide + i].astype(np.int64) for i in range(3))
+    roles = ROLES[(lead & 15) << 12 | (second & 63) << 6 | third & 63]
+    roles[lead >= 0xF0] = 0
+    roles[(lead == 0xF0) & (second >= 0xA0)] = ALONE
+    gaps = (wide[roles == GAP][:, None] + np.arange(3)).ravel()
+    kinds[gaps], values[gaps] = MARK, 0
+    alone = roles == ALONE
+    fresh[wide[alone]] = fresh[wide[alone] + 3 + (lead[alone] >= 0xF0)] = True
+    fresh = fresh[:len(data)]
+    fresh[:1] = True
+    fresh[1:] |= kinds[1:] != kinds[:-1]
+    fresh[block.starts] = True
+    starts = np.flatnonzero(fresh & (kinds == WORD))
+    rows = block.rows[np.searchsorted(block.starts, starts, side="right") - 1]
+    return Words(run_hashes(data, starts, values), rows, starts)
+
+
+def text_words(text: bytes) -> Words:
+    """The words of one text."""
+    return words(Block(np.frombuffer(text, np.uint8), np.zeros(min(len(text), 1), np.int64), np.zeros(1, np.int64)))
 
 
 def window_size(item_words: int) -> int:
@@ -78,9 +128,40 @@ def window_keys(symbols: np.ndarray, starts: np.ndarray, size: int, repeats: int
     return mixed(keys)
 
 
-def filter_slots(keys: np.ndarray) -> list[np.ndarray]:
-    """Two slots of the filter for each key."""
-    return [((keys >> np.uint64(s)) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64) for s in (0, 32)]
+def sequence_keys(symbols: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """One key for each sequence of ``size`` symbols, as a single row."""
+    keys = np.full(len(starts), size, np.uint64)
+    for step in range(size):
+        keys = mixed((keys ^ symbols[starts + step]) * np.uint64(0x9E3779B97F4A7C15))
+    return keys[None]
+
+
+def filter_bits(keys: int) -> int:
+    """Bits of the filter for so many keys: a power of two."""
+    return 1 << min(max((keys * BITS_PER_KEY).bit_length(), LEAST_BITS), MOST_BITS)
+
+
+def in_filter(kept: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the filter holds each key; few that were never put in seem to be there."""
+    last = np.uint64(8 * len(kept) - 1)
+    hit = np.ones(keys.shape, bool)
+    for probe in range(FILTER_PROBES):
+        left = keys[hit]
+        slots = (left >> np.uint64(32)) + np.uint64(probe) * (left & np.uint64(0xFFFFFFFF) | np.uint64(1)) & last
+        hit[hit] = kept[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
+    return hit
+
+
+def key_filter(keyed: DataFrame, bits: int) -> np.ndarray:
+    """The filter over a column ``key``, built in parts by Spark."""
+    high, low = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF).bitwiseOR(F.lit(1))
+    slots = keyed.select(F.explode(F.array(*[(high + probe * low).bitwiseAND(bits - 1) + 1
+                                             for probe in range(FILTER_PROBES)])).alias("slot"))
+    kept = np.zeros(bits // 8, np.uint8)
+    for part, found in slots.groupBy(F.bitmap_bucket_number("slot")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).toLocalIterator():
+        kept[(part - 1) * len(found):part * len(found)] = np.frombuffer(found, np.uint8)
+    return kept
 
 
 def text_windows(word_rows: np.ndarray, size: int, apart: int) -> np.ndarray:
@@ -90,12 +171,12 @@ def text_windows(word_rows: np.ndarray, size: int, apart: int) -> np.ndarray:
     return np.repeat(begins - apart * (np.cumsum(counts) - counts), counts) + apart * np.arange(int(counts.sum()))
 
 
-def passage_distance(item: list[bytes], passage: list[bytes]) -> tuple[int, int]:
+def passage_distance(item: list, passage: list) -> tuple[int, int]:
     """The least number of words to insert, delete or replace between ``item`` and any
     part of ``passage``, and where that part ends. Bits of one number hold a column
     of the distance table (Myers)."""
     full = (1 << len(item)) - 1
-    places: dict[bytes, int] = {}
+    places: dict = {}
     for i, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << i
     up, down, distance = full, 0, len(item)
@@ -117,14 +198,15 @@ def _reach(item_bytes: int) -> int:
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_column: str = "doc_id",
                        item_text: str = "text", item_column: str = "item_id", similarity: float = 0.8,
-                       recall: float = 0.95) -> DataFrame:
+                       recall: float = 0.95, least_words: int = 2) -> DataFrame:
     """One row per document and benchmark item that it repeats.
 
     Columns: the document's and the item's identifiers, edits (the least number of
     word edits between the item and a passage of the document), similarity (1 less
     edits by the item's words, at least ``similarity``) and the passage up to its end.
-    Case and punctuation do not count. Null, empty and short texts (items under five
-    words) match nothing; repeated rows of a document come out once; an empty table on
+    Case and punctuation do not count. Items under five words must be repeated word for
+    word, and those under ``least_words`` (an answer such as "yes" is in every other
+    document) match nothing, nor do null and empty texts; repeated rows of a document come out once; an empty table on
     either side gives no rows; other columns are ignored.
     """
     repeats = repeats_for(recall)
@@ -138,30 +220,27 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             for i in range(batch.num_rows):
                 for block in blocks(batch.column("item_text").slice(i, 1), 1 << 40):
                     found = words(block).hashes
-                    if len(found) < LEAST_WORDS:
+                    if len(found) < least_words:
                         continue
-                    size = window_size(len(found))
-                    keys = np.unique(window_keys(found, np.arange(len(found) - size + 1), size, repeats))
-                    one, two = filter_slots(keys)
+                    if whole := len(found) < LEAST_EDITED_WORDS:
+                        size = len(found)
+                        keys = sequence_keys(found, np.zeros(1, np.int64), size)[0]
+                    else:
+                        size = window_size(len(found))
+                        keys = np.unique(window_keys(found, np.arange(len(found) - size + 1), size, repeats))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(batch.column("item").slice(i, 1).to_pylist() * len(keys), batch.schema.field("item").type),
-                         pa.array(keys.view(np.int64)), pa.array(one), pa.array(two),
-                         pa.array(np.full(len(keys), size)), pa.array(np.full(len(keys), len(block.data)))],
-                        ["item", "key", "one", "two", "size", "bytes"])
+                         pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), size)),
+                         pa.array(np.full(len(keys), whole)), pa.array(np.full(len(keys), len(block.data)))],
+                        ["item", "key", "size", "whole", "bytes"])
 
-    keyed = items.mapInArrow(item_keys, f"item {item_type}, key long, one long, two long, size long, bytes long")
+    keyed = items.mapInArrow(item_keys, f"item {item_type}, key long, size long, whole boolean, bytes long")
     keyed = written(keyed)
-    sizes = keyed.groupBy("size").agg(F.max("bytes").alias("bytes")).collect()
-    # The filter has a fixed size however many items there are.
-    kept = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    slots = keyed.select(F.explode(F.array(F.col("one") + 1, F.col("two") + 1)).alias("slot"))
-    for part, bits in slots.groupBy(F.bitmap_bucket_number("slot")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).collect():
-        kept[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(kept)
+    sizes = keyed.groupBy("size", "whole").agg(F.max("bytes").alias("bytes"), F.count(F.lit(1)).alias("keys")).collect()
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(keyed, filter_bits(sum(r["keys"] for r in sizes))))
     # A window of an item lies in a passage that ends within this many bytes of it.
     reach = _reach(max((r["bytes"] for r in sizes), default=0))
-    windows = sorted(r["size"] for r in sizes)
+    windows = sorted((r["size"], r["whole"]) for r in sizes)
 
     def doc_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value
@@ -169,14 +248,19 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             for block in blocks(batch.column("text"), overlap=2 * reach):
                 found = words(block)
                 ends = np.append(block.starts[1:], len(block.data))
-                parts = ((size, begins[i:i + WINDOWS_AT_ONCE]) for size in windows
-                         for begins in [text_windows(found.rows, size, size // 2)]
+                parts = ((size, whole, begins[i:i + WINDOWS_AT_ONCE]) for size, whole in windows
+                         for begins in [text_windows(found.rows, size, 1 if whole else size // 2)]
                          for i in range(0, len(begins), WINDOWS_AT_ONCE))
-                for size, starts in parts:
-                    keys = window_keys(found.hashes, starts, size, repeats)
-                    one, two = filter_slots(keys)
-                    hit = (kept[one >> 3] >> (one & 7) & 1).astype(bool)
-                    hit[hit] = kept[two[hit] >> 3] >> (two[hit] & 7) & 1
+                for size, whole, starts in parts:
+                    keys = sequence_keys(found.hashes, starts, size) if whole else \
+                        window_keys(found.hashes, starts, size, repeats)
+                    hit = in_filter(kept, keys)
+                    if whole:  # One place of each text is enough.
+                        places = np.flatnonzero(hit[0])
+                        _, first = np.unique(np.stack([keys[0, places], found.rows[starts[places]].astype(np.uint64)]),
+                                             axis=1, return_index=True)
+                        hit[0] = False
+                        hit[0, places[first]] = True
                     where = np.flatnonzero(hit.any(axis=0))
                     if not len(where):
                         continue
@@ -199,14 +283,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text"
         for batch in batches:
             edits, shares, passages = [], [], []
             for item, at, around in zip(*(batch.column(c).to_pylist() for c in ("item_text", "at", "around"))):
-                wanted, near = WORD.findall(item.encode().lower()), _reach(len(item.encode()))
+                item = item.encode()
+                wanted, near = text_words(item).hashes.tolist(), _reach(len(item))
                 around = around[max(0, at - near):at + near]
-                spans = list(WORD.finditer(around.lower()))
-                distance, end = passage_distance(wanted, [m[0] for m in spans])
+                found = text_words(around)
+                distance, end = passage_distance(wanted, found.hashes.tolist())
                 edits.append(distance)
                 shares.append(1 - distance / len(wanted))
-                begin = spans[max(0, end - len(wanted))].start() if end else 0
-                passages.append(around[begin:spans[end - 1].end() if end else 0].decode(errors="replace"))
+                cuts = [*found.starts.tolist(), len(around)]
+                passages.append(around[cuts[max(0, end - len(wanted))]:cuts[end]].decode(errors="ignore").rstrip() if end else "")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("item"), pa.array(edits, pa.int64()), pa.array(shares, pa.float64()),
                  pa.array(passages, pa.string())], ["id", "item", "edits", "similarity", "passage"])

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, duck, tables_dir
-from tickerlake.operators import (calendar, cases, dashboards, market, momentum, returns, salaries, similarity,
-                                  versions)
+from tickerlake.operators import (calendar, cases, dashboards, drivers, market, metadata, momentum, returns,
+                                  salaries, similarity, versions)
 from tickerlake.operators.bars import latest_bars
 from tickerlake.operators.returns import ANALYTICS_CTES_SQL
 from tickerlake.plans import history, jobs
@@ -48,6 +48,10 @@ CASES = [
     (jobs.momentum_backtest, momentum.MOMENTUM_BACKTEST_SQL),
     (jobs.similar_period_outlook, similarity.SIMILAR_PERIOD_OUTLOOK_SQL),
     (jobs.country_case_trend, cases.COUNTRY_CASE_TREND_SQL),
+    (jobs.case_waves, cases.CASE_WAVES_SQL),
+    (jobs.company_master, metadata.COMPANY_MASTER_SQL),
+    (jobs.point_in_time_closes, versions.POINT_IN_TIME_CLOSES_SQL),
+    (jobs.boom_drivers, drivers.BOOM_DRIVERS_SQL),
     (jobs.pandemic_market_weeks, cases.PANDEMIC_MARKET_WEEKS_SQL),
     (jobs.salary_benchmarks, salaries.SALARY_BENCHMARKS_SQL),
     (jobs.landing_reconciliation, listing.LANDING_RECONCILIATION_SQL),
@@ -142,3 +146,27 @@ def test_odd_country_names_and_missed_days(spark):
     assert {r.country for r in rows} == {"c\u00f4te"}
     assert [(r.regions, r.confirmed, r.new_confirmed, r.new_confirmed_7d) for r in rows] == [
         (1, 5, 5, 5), (1, 15, 10, 15), (2, 14, -1, 14)]
+
+
+def test_closes_known_at_a_month_end(spark):
+    """Made-up bars: one corrected later, and a month whose only bar landed late."""
+    bars = spark.read.parquet(f"{tables_dir('odd')}/price_bars.parquet")
+    rows = spark.sql("""SELECT 'A' AS symbol, date(day) AS trade_date, close, timestamp(landed || 'Z') AS landed_at FROM VALUES
+                        ('2020-01-30', 1.0D, '2020-01-31 18:00:00'), ('2020-01-31', 2.0D, '2020-02-01 18:00:00'),
+                        ('2020-01-31', 3.0D, '2020-02-02 00:00:00'), ('2020-02-03', 4.0D, '2020-03-02 00:00:00')
+                        AS t(day, close, landed)""")
+    found = versions.point_in_time_closes(bars.limit(0).unionByName(rows, allowMissingColumns=True)).orderBy("month")
+    assert [(r.bars, r.missing, r.corrected, r.known_date.isoformat(), r.known_close, r.final_close) for r in found.collect()] == [
+        (2, 0, 1, "2020-01-31", 2.0, 3.0), (1, 1, 0, "2020-01-31", 3.0, 3.0)]
+
+
+def test_one_company_row_for_each_spelling_of_a_symbol(spark):
+    """Made-up metadata with two spellings of a symbol and a conflict."""
+    companies = spark.sql("""SELECT *, 'EQ' AS series, null AS isin_code, date'2001-01-01' AS listing_date, 5.0D AS market_cap
+                             FROM VALUES (' abc\t', 'Abc Works', 'Steel'), ('ABC', 'Abc Works', 'Tools'), ('ABC', null, 'Steel'),
+                             ('XYZ', null, null) AS t(symbol, company_name, industry)""")
+    bars = spark.sql("SELECT * FROM VALUES ('abc'), ('ABC '), ('NEW'), (null) AS t(symbol)")
+    found = {r.symbol: (r.in_metadata, r.company_name, r.industry, r.conflicts, r.price_rows)
+             for r in metadata.company_master(companies, bars).collect()}
+    assert found == {"ABC": (True, "Abc Works", "Steel", ["industry"], 2), "XYZ": (True, None, None, [], 0),
+                     "NEW": (False, None, None, [], 1)}

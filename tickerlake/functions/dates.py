@@ -39,6 +39,11 @@ def midnight_micros(date_col: Column) -> Column:
     return F.unix_date(date_col).cast("long") * F.lit(MICROS_PER_DAY)
 
 
+def utc_date(ts_col: Column) -> Column:
+    """The day of a timestamp in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def whole_days_between(date_col: Column, ts_col: Column) -> Column:
     """Whole days from a date (taken as midnight UTC) to a timestamp, rounded down."""
     return F.floor((F.unix_micros(ts_col) - midnight_micros(date_col)) / F.lit(MICROS_PER_DAY)).cast("int")

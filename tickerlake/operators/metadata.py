@@ -8,11 +8,13 @@ it matches, as an inner join of bags does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.session import sized_broadcast
 
+DETAILS = ["company_name", "industry", "series", "isin_code", "listing_date", "market_cap"]
+
 
 def industry_by_symbol(companies: DataFrame) -> DataFrame:
     """One industry per symbol: the smallest non-NULL industry listed for it;
@@ -81,6 +83,33 @@ def duplicate_metadata(companies: DataFrame) -> DataFrame:
             .withColumn("conflicting", F.col("distinct_rows") > 1))
 
 
+def plain_symbol(symbol: str) -> Column:
+    """A symbol in upper case without outer white space."""
+    return F.upper(F.regexp_replace(symbol, r"(?U)^\s+|\s+$", ""))
+
+
+def company_master(companies: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per stock of the metadata or the prices, for joins that keep each bar once.
+
+    Symbols are taken in plain form. The details come together from the metadata row with
+    the fewest NULLs, then the smallest values; ``conflicts`` names those in which the
+    symbol's rows differ, and ``price_rows`` counts its landed bars."""
+    rows = companies.select(plain_symbol("symbol").alias("symbol"), *DETAILS)
+    nulls = sum(F.col(c).isNull().cast("int") for c in DETAILS)
+    # NULL sorts last: false comes before true.
+    ranks = [part for c in DETAILS for part in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+    differing = [F.when(F.min(c) != F.max(c), F.lit(c)) for c in sorted(DETAILS)]
+    known = rows.groupBy("symbol").agg(F.min(F.struct(nulls.alias("_nulls"), *ranks)).alias("_best"),
+                                       F.array_compact(F.array(*differing)).alias("conflicts"))
+    # Symbols are put in plain form once for each spelling, not for each bar.
+    traded = (bars.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows"))
+              .groupBy(plain_symbol("symbol").alias("symbol")).agg(F.sum("_rows").alias("price_rows")))
+    return known.join(traded, "symbol", "full").select(
+        "symbol", F.col("_best").isNotNull().alias("in_metadata"), *[f"_best.{c}" for c in DETAILS],
+        F.coalesce("conflicts", F.array().cast("array<string>")).alias("conflicts"),
+        F.coalesce("price_rows", F.lit(0)).alias("price_rows"))
+
+
 # Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 
 ENRICHED_BARS_SQL = """
@@ -113,6 +142,27 @@ SELECT symbol, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows, count(
 FROM d GROUP BY symbol HAVING sum(n) > 1
 """
 
+COMPANY_MASTER_SQL = r"""
+WITH c AS (SELECT * REPLACE (upper(regexp_replace(symbol, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS symbol) FROM companies),
+p AS (SELECT upper(regexp_replace(symbol, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS symbol, count(*) AS price_rows
+      FROM price_bars WHERE symbol IS NOT NULL GROUP BY ALL),
+best AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY
+    (company_name IS NULL)::INT + (industry IS NULL)::INT + (series IS NULL)::INT + (isin_code IS NULL)::INT
+        + (listing_date IS NULL)::INT + (market_cap IS NULL)::INT,
+    company_name NULLS LAST, industry NULLS LAST, series NULLS LAST, isin_code NULLS LAST,
+    listing_date NULLS LAST, market_cap NULLS LAST) = 1),
+differ AS (SELECT symbol, list_filter([
+    CASE WHEN count(DISTINCT company_name) > 1 THEN 'company_name' END,
+    CASE WHEN count(DISTINCT industry) > 1 THEN 'industry' END,
+    CASE WHEN count(DISTINCT isin_code) > 1 THEN 'isin_code' END,
+    CASE WHEN count(DISTINCT listing_date) > 1 THEN 'listing_date' END,
+    CASE WHEN count(DISTINCT market_cap) > 1 THEN 'market_cap' END,
+    CASE WHEN count(DISTINCT series) > 1 THEN 'series' END], lambda x: x IS NOT NULL) AS conflicts FROM c GROUP BY symbol)
+SELECT coalesce(b.symbol, p.symbol) AS symbol, b.symbol IS NOT NULL AS in_metadata, company_name, industry, series,
+       isin_code, listing_date, market_cap, coalesce(conflicts, []) AS conflicts, coalesce(price_rows, 0) AS price_rows
+FROM best b JOIN differ USING (symbol) FULL JOIN p ON p.symbol = b.symbol
+"""
+
 # One industry per symbol, as a CTE named ``ind``.
 INDUSTRY_CTE_SQL = """
 ind AS (SELECT symbol, min(industry) AS industry FROM companies

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.bars import latest_bars, version_order
+from tickerlake.functions.dates import before_days_after, utc_date
+from tickerlake.operators.bars import VERSION_ORDER_SQL, latest_bars, version_order
 
 KEY = ["symbol", "trade_date"]
 DEFAULT_CUTOFF = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
@@ -101,6 +102,43 @@ def merge_bars_into_history(bars: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOF
                     pick["_landed_at"].alias("landed_at"), action.alias("action"))
 
 
+def landed_in_time(month: str) -> Column:
+    """True for rows that landed before midnight UTC of the second day after ``month``,
+    as bars land on the evening after trading."""
+    return before_days_after(F.col("landed_at"), F.add_months(month, 1), 1)
+
+
+def point_in_time_closes(bars: DataFrame) -> DataFrame:
+    """Month-end closes per symbol as they were known when the month ended, beside the final ones.
+
+    Per month with bars: how many days have one, how many of them were missing or had
+    another close at the cut-off (see :func:`landed_in_time`), and the last day known
+    then, maybe of an earlier month, with its close as known and as it is now."""
+    keyed = bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+    version = version_order(keyed)
+    month = F.trunc("trade_date", "month")
+    days = (keyed.withColumn("month", month).groupBy("symbol", "trade_date", "month")
+            .agg(F.max(version).alias("_final"), F.max(F.when(landed_in_time("month"), version)).alias("_known"),
+                 F.min("landed_at").alias("_first")))
+    # The first month by whose cut-off the day was known.
+    since = F.greatest("month", F.trunc(F.date_sub(utc_date(F.col("_first")), 1), "month"))
+    days = days.select("symbol", "month", "trade_date", since.alias("_since"), F.col("_known").isNull().alias("_missing"),
+                       (F.col("_known").isNotNull() & ~F.col("_known._close").eqNullSafe(F.col("_final._close"))).alias("_corrected"))
+    # Each day counts in its own month, and is there to be known from another on.
+    own = days.groupBy("symbol", "month").agg(
+        F.count(F.lit(1)).alias("bars"), F.count_if("_missing").alias("missing"), F.count_if("_corrected").alias("corrected"))
+    learnt = days.groupBy("symbol", F.col("_since").alias("month")).agg(F.max("trade_date").alias("_day"))
+    so_far = Window.partitionBy("symbol").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    months = (own.join(learnt, ["symbol", "month"], "full").withColumn("known_date", F.max("_day").over(so_far))
+              .where("bars > 0").drop("_day"))
+    closes = (keyed.join(months.select("symbol", "month", F.col("known_date").alias("trade_date")), ["symbol", "trade_date"])
+              .groupBy("symbol", "month").agg(F.max(F.when(landed_in_time("month"), version)).alias("_known"),
+                                              F.max(version).alias("_final")))
+    return months.join(closes, ["symbol", "month"], "left").select(
+        "symbol", "month", "bars", "missing", "corrected", "known_date",
+        F.col("_known._close").alias("known_close"), F.col("_final._close").alias("final_close"))
+
+
 # Expected-result SQL (DuckDB dialect): the tests compare each query with it.
 
 def _latest_sql(where: str) -> str:
@@ -129,3 +167,24 @@ SELECT coalesce(h.symbol, b.symbol) AS symbol, coalesce(h.trade_date, b.trade_da
        CASE WHEN h.symbol IS NULL THEN 'inserted'
             WHEN b.symbol IS NOT NULL AND b.landed_at > h.landed_at THEN 'updated' ELSE 'unchanged' END AS action
 FROM h FULL OUTER JOIN b ON h.symbol = b.symbol AND h.trade_date = b.trade_date"""
+
+POINT_IN_TIME_CLOSES_SQL = f"""
+WITH keyed AS (SELECT *, CAST(date_trunc('month', trade_date) AS DATE) AS month FROM price_bars
+               WHERE symbol IS NOT NULL AND trade_date IS NOT NULL),
+months AS (SELECT symbol, month, count(DISTINCT trade_date) AS bars,
+                  CAST(month + INTERVAL 1 MONTH + INTERVAL 1 DAY AS TIMESTAMPTZ) AS cut_off FROM keyed GROUP BY ALL),
+final AS (SELECT * FROM keyed
+          QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY {VERSION_ORDER_SQL}) = 1),
+known AS (SELECT m.month AS at_month, k.* FROM months m
+          JOIN keyed k ON k.symbol = m.symbol AND k.month <= m.month AND k.landed_at < m.cut_off
+          QUALIFY row_number() OVER (PARTITION BY k.symbol, m.month, k.trade_date ORDER BY {VERSION_ORDER_SQL}) = 1),
+changes AS (SELECT k.symbol, k.at_month AS month, count(*) AS present,
+                   count(*) FILTER (WHERE k.close IS DISTINCT FROM f.close) AS corrected
+            FROM known k JOIN final f USING (symbol, trade_date) WHERE k.month = k.at_month GROUP BY ALL),
+latest_known AS (SELECT k.symbol, k.at_month AS month, k.trade_date AS known_date, k.close AS known_close,
+                        f.close AS final_close
+                 FROM known k JOIN final f USING (symbol, trade_date)
+                 QUALIFY row_number() OVER (PARTITION BY k.symbol, k.at_month ORDER BY k.trade_date DESC) = 1)
+SELECT m.symbol, m.month, m.bars, m.bars - coalesce(c.present, 0) AS missing, coalesce(c.corrected, 0) AS corrected,
+       known_date, known_close, final_close
+FROM months m LEFT JOIN changes c USING (symbol, month) LEFT JOIN latest_known l USING (symbol, month)"""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions import casts, dates
 from tickerlake.operators import bars as bar_ops
-from tickerlake.operators import (calendar, cases, dashboards, market, metadata, models, momentum, returns, salaries,
-                                  similarity, versions)
+from tickerlake.operators import (calendar, cases, dashboards, drivers, market, metadata, models, momentum, returns,
+                                  salaries, similarity, versions)
 from tickerlake.plans import history
 from tickerlake.session import read_table, unique_name, warehouse_dir
 from tickerlake.sources import listing
@@ -381,6 +381,27 @@ def country_case_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cases.country_case_trend(_t(spark, tables_dir, "case_reports"))
 
 
+def case_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each wave of the pandemic began, peaked and ended per country, and its toll."""
+    return cases.case_waves(country_case_trend(spark, tables_dir))
+
+
+def company_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean company row per stock, with conflicting details named."""
+    return metadata.company_master(_t(spark, tables_dir, "companies"), _t(spark, tables_dir, "price_bars"))
+
+
+def point_in_time_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end closes as they were known then, beside the final ones."""
+    return versions.point_in_time_closes(_t(spark, tables_dir, "price_bars"))
+
+
+def boom_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock's yearly return split into market, industry and own part."""
+    return drivers.boom_drivers(_latest(spark, tables_dir, "prev_close", "turnover", "deliverable_volume"),
+                                _t(spark, tables_dir, "companies"))
+
+
 def pandemic_market_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly return and turnover of each industry beside new cases worldwide."""
     return cases.pandemic_market_weeks(_latest(spark, tables_dir, "prev_close", "turnover"),

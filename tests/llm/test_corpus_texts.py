@@ -111,6 +111,25 @@ def test_all_notices_of_a_line_are_found():
     assert not finder.find(b"Licensed under CC BY-ND 3.0.")
 
 
+def test_common_license_texts_are_told_apart(no_docs):
+    finder = NoticeFinder(NOTICES, 0.8)
+    opening = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided " \
+              "that the following conditions are met:\n"
+    kept = "1. Redistributions of source code must retain the above copyright notice, this list of conditions.\n" \
+           "2. Redistributions in binary form must reproduce the above copyright notice in the documentation.\n"
+    third = "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or " \
+            "promote products derived from\nthis software without specific prior written permission.\n"
+    later = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General " \
+            "Public License\nas published by the Free Software Foundation; either version {} of the License, or (at your " \
+            "option) any later version."
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby " \
+          "granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
+    texts = {"BSD-2-Clause": opening + kept, "BSD-3-Clause": opening + kept + third, "GPL-2.0": later.format(2),
+             "GPL-3.0": later.format(3), "ISC": isc}
+    assert {name: [n[2] for n in finder.find(text.encode())] for name, text in texts.items()} == {n: [n] for n in texts}
+    assert license_notices(no_docs).count() == 0
+
+
 def test_changed_wording_is_reported(spark):
     docs = spark.createDataFrame([(1, "This work was licensed under the GNU General Public License, version 3."),
                                   (2, "A driving license is needed with permission.")], "doc_id long, text string")

@@ -18,7 +18,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .decontamination import WORD, passage_distance
+from .decontamination import passage_distance
+
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 # Usual wordings of license notices, by SPDX identifier.
 NOTICES = {
@@ -35,14 +37,22 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
         "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2."],
+    "GPL-2.0": [
+        "This program is licensed under the GNU General Public License, version 2.",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+        "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
     "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met"],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
@@ -53,6 +63,8 @@ NOTICES = {
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
     "LicenseRef-all-rights-reserved": ["All rights reserved."],
 }
+# Licenses that are another one with a clause more, which follows within so many bytes.
+LONGER = {("BSD-2-Clause", "BSD-3-Clause"): 1500}
 # Every template holds one of these words.
 CUES = re.compile(rb"licen[cs]|permission|redistribut|rights reserved|public domain", re.IGNORECASE)
 # Words that tell licenses apart: a notice has just those of its template.
@@ -129,7 +141,9 @@ class NoticeFinder:
                     break
         kept: list = []
         for span, rest in sorted(found.items(), key=lambda x: (x[0][0], -x[0][1])):
-            if not kept or span[0] >= kept[-1][1]:
+            if kept and span[0] - kept[-1][1] < LONGER.get((kept[-1][2], rest[0]), 0):
+                kept[-1] = (*kept[-1][:2], rest[0], *kept[-1][3:])
+            elif not kept or span[0] >= kept[-1][1]:
                 kept.append((*span, *rest))
         return kept
 
@@ -141,8 +155,10 @@ def license_notices(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     Columns: the identifier, license, start (byte), notice (its text), saved_bytes (by
     which the template shrinks its surroundings), similarity (1 less word edits by the
     template's words, at least ``similarity``), and the words missing and added. Names and
-    versions of licenses must match. Case and punctuation do not count. Null and empty texts have no notice; repeated rows
-    are searched each on its own; other columns are ignored.
+    versions of licenses must match. Case and punctuation do not count. The conditions of
+    BSD are one notice, named by whether the clause on endorsement follows. Null and empty
+    texts have no notice; repeated rows are searched each on its own; an empty table gives no
+    rows; of templates that fit equally well the first by name counts; other columns are ignored.
     """
     templates = dict(templates)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).cast("binary").alias("body")).where("body is not null")

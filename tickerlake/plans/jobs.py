@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tickerlake.functions import casts, dates
 from tickerlake.operators import bars as bar_ops
 from tickerlake.operators import (calendar, cases, dashboards, drivers, market, metadata, models, momentum, returns,
-                                  salaries, similarity, versions)
-from tickerlake.plans import history
+                                  risk, salaries, similarity, versions)
+from tickerlake.plans import history, nightly
 from tickerlake.session import read_table, unique_name, warehouse_dir
 from tickerlake.sources import listing
 from tickerlake.sources.sinks import publish_table
@@ -329,6 +329,16 @@ def merge_bars_into_history(spark: SparkSession, tables_dir: str, table: str | N
     return _published(merged, table, "bar_history", "overwrite")
 
 
+def nightly_refresh(spark: SparkSession, tables_dir: str, history_table: str | None = None,
+                    yearly_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
+    """The whole nightly run: publish the history, the yearly indicators and the rejected rows
+    as tables (new ones unless named), and account for every landed row per file."""
+    return nightly.refresh(nightly.require_rows(spark, tables_dir, "price_bars"),
+                           nightly.require_rows(spark, tables_dir, "companies"),
+                           history_table or unique_name("nightly_history"), yearly_table or unique_name("nightly_years"),
+                           quarantine_table or unique_name("nightly_rejects"))
+
+
 # Landing-listing checks.
 
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,6 +374,17 @@ def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Strategies and outlooks.
 
+def risk_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often daily losses exceeded the 1 % quantile of the 250 returns before, per industry
+    and year, and for the whole market (NULL industry)."""
+    return risk.risk_backtest(_latest(spark, tables_dir, "prev_close"), _t(spark, tables_dir, "companies"))
+
+
+def least_risk_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mix of stocks that would have varied least in each year, and each one's share in its risk."""
+    return risk.least_risk_portfolio(_latest(spark, tables_dir, "prev_close"))
+
+
 def momentum_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly returns of holding last half-year's strongest stocks, against holding all."""
     return momentum.momentum_backtest(_latest(spark, tables_dir, "prev_close"))

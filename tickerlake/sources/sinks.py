@@ -120,6 +120,23 @@ def publish_table(df: DataFrame, table: str, mode: str = "errorifexists",
     switch_table(spark, table, folder, df.schema, partition_by, add=mode == "append")
 
 
+def publish_together(frames: dict[str, DataFrame], spark: SparkSession, location_root: str | None = None) -> None:
+    """Replace several published tables (by name) whose rows belong together.
+
+    All files are complete before the first name moves to its new rows, so a failure while
+    writing leaves every old table in force. See :func:`publish_table`.
+    """
+    for table in frames:
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+            raise ValueError(f"{table} was not published here and would be missing while it is replaced; drop it first")
+    root = (location_root or warehouse_dir(spark)).rstrip("/")
+    folders = {table: f"{root}/{unique_name(table.replace('.', '_'))}" for table in frames}
+    for table, df in frames.items():
+        df.write.mode("errorifexists").parquet(folders[table])
+    for table, df in frames.items():
+        switch_table(spark, table, folders[table], df.schema)
+
+
 def published_tables(spark: SparkSession, table: str) -> list[str]:
     """The tables that the view ``table`` reads, in the order they were published."""
     described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}

@@ -34,6 +34,16 @@ def test_exact_groups_over_many_runs_and_repeated_rows(spark):
     assert found.where("kept").count() == 1 + 3333
 
 
+@pytest.mark.parametrize("copies", [1, 3000])
+@pytest.mark.parametrize("keep", ["min", "max"])
+def test_one_copy_stays_beside_rows_without_identifier(spark, copies, keep):
+    docs = spark.range(copies).selectExpr("id as doc_id", "'same' as text").unionAll(
+        spark.range(2).selectExpr("cast(null as long)", "'same'"))
+    found = exact_duplicates(docs, keep=keep)
+    assert [r.doc_id for r in found.where("kept").collect()] == [0 if keep == "min" else copies - 1]
+    assert found.where(found.group_size == copies + 2).count() == copies + 2
+
+
 def test_exact_normalised(spark):
     docs = spark.createDataFrame([(1, "A b"), (2, "a  B")], "doc_id long, text string")
     found = exact_duplicates(docs, normalise=docs.text.substr(1, 0))

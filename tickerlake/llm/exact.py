@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from .storage import written
 
-# A group of copies is sorted in runs of at most this many identifiers, so that a
-# text repeated in a third of all rows keeps many tasks busy.
-RUN_IDS = 1024
+# A text with more copies than this, and than a MOST_SPLIT-th of all rows, is sorted in
+# several runs, so that one repeated in a third of all rows keeps many tasks busy. There
+# are fewer than MOST_SPLIT such texts, whatever the corpus.
+RUN_ROWS = 1024
+MOST_SPLIT = 100_000
 SPLITTER_CHARACTERS = 32
 
 
@@ -29,21 +31,28 @@ def exact_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_
     counted and one of them is kept; other columns are ignored.
     """
     best = {"min": F.min, "max": F.max}[keep]
-    first = F.col("id") if keep == "min" else F.desc("id")
+    first = F.asc_nulls_last("id") if keep == "min" else F.desc_nulls_last("id")
     body = F.coalesce(F.col(text) if normalise is None else normalise, F.lit(""))
-    rows = docs.select(F.col(id_column).alias("id"), body.alias("body")).select(
-        F.substring("body", 1, SPLITTER_CHARACTERS).alias("opening"), F.xxhash64("body").alias("rest"),
-        F.floor(F.col("id") / RUN_IDS).alias("run"), "body", "id")
+    rows = docs.select(F.col(id_column).alias("id"), body.alias("body")).withColumn("rest", F.xxhash64("body"))
+    run_rows = max(RUN_ROWS, docs.count() // MOST_SPLIT)
+    large = written(rows.groupBy("rest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > run_rows)
+                    .select("rest", F.ceil(F.col("n") / run_rows).alias("runs")))
+    run = F.coalesce(F.pmod(F.xxhash64("id"), F.col("runs")), F.lit(0))
     # The splitters use the opening and, where many texts begin alike, a hash of the
     # rest: short keys are all that the sampling sends to the Spark driver.
-    dealt = rows.repartitionByRange("opening", "rest", "run")
+    dealt = rows.join(F.broadcast(large), "rest", "left").select(
+        F.substring("body", 1, SPLITTER_CHARACTERS).alias("opening"), "rest", run.alias("run"),
+        F.col("runs").isNotNull().alias("split"), "body", "id").repartitionByRange("opening", "rest", "run")
     neighbours = Window.partitionBy("opening", "rest", "run", "body")
-    runs = written(dealt.select(
-        "id", F.sha2(F.col("body").cast("binary"), 256).alias("digest"),
+    sorted_rows = written(dealt.select(
+        "id", "split", F.sha2(F.col("body").cast("binary"), 256).alias("digest"),
         best("id").over(neighbours).alias("run_best"), F.count(F.lit(1)).over(neighbours).alias("run_size"),
         F.row_number().over(neighbours.orderBy(first)).alias("place")))
-    groups = runs.where("place = 1").groupBy("digest").agg(
-        best("run_best").alias("keep_id"), F.sum("run_size").alias("group_size"))
-    return runs.join(groups, "digest").select(
-        F.col("id").alias(id_column), "keep_id", "group_size", (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("place") == 1)).alias("kept"),
-        F.col("digest").alias("text_sha256"))
+    # Neighbours settle all other groups; the runs of a split text are settled by their first rows.
+    joined = sorted_rows.where("split and place = 1").groupBy("digest").agg(
+        best("run_best").alias("all_best"), F.sum("run_size").alias("all_size"))
+    return sorted_rows.join(F.broadcast(joined), "digest", "left") \
+        .withColumn("keep_id", F.coalesce("all_best", "run_best")).select(
+            F.col("id").alias(id_column), "keep_id", F.coalesce("all_size", "run_size").alias("group_size"),
+            (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("place") == 1)).alias("kept"),
+            F.col("digest").alias("text_sha256"))

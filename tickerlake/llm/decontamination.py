@@ -121,10 +121,11 @@ def window_keys(symbols: np.ndarray, starts: np.ndarray, size: int, repeats: int
     for turn, samples in zip(turns, takers):
         here = padded[np.minimum(at, len(padded) - 1)]
         here[at >= ends] = 0
+        # Odd random factors tell the places of a sample apart.
+        here *= turn
         for r in samples:
-            keys[r] ^= here
-            keys[r] *= np.uint64(0x9E3779B97F4A7C15)
-        at += ((here * turn) >> np.uint64(63)).astype(np.int64)
+            keys[r] += here
+        at += (here >> np.uint64(63)).astype(np.int64)
     return mixed(keys)
 
 

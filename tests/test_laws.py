@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from conftest import plan_of
 
 from tickerlake.functions.headers import audit_key, normalize_headers, table_name_of
+from tickerlake.operators.market import market_beta
 from tickerlake.operators.numbering import number_rows
 from tickerlake.plans.history import stock_history
 from tickerlake.schemas import BAR_COLUMNS, BAR_SCHEMA, SALARY_SCHEMA
@@ -376,3 +377,13 @@ def test_number_rows_matches_brute_force(spark):
         assert got == sorted(want)
 
     check()
+
+
+def test_market_beta_of_a_stock_that_never_moves(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(d) for d in range(25)]
+    bars = spark.createDataFrame([bar("FLAT", day, 10.0) for day in days]
+                                 + [bar("WAVE", day, 10.0 + i % 3) for i, day in enumerate(days)], BAR_SCHEMA)
+    got = {r.symbol: (r.n, r.correlation, r.beta) for r in market_beta(bars).collect()}
+    assert got["FLAT"] == (24, None, None)
+    # The market return is half the return of the only stock that moves.
+    assert got["WAVE"] == (24, pytest.approx(1.0), pytest.approx(2.0))

@@ -6,7 +6,9 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from conftest import plan_of
 from corpus_rows import no_docs, odd_docs
 from tickerlake.llm import ngram_join, ngrams
 from tickerlake.llm.ngram_join import PrefixTree, similar_documents
@@ -112,3 +114,14 @@ def test_odd_documents(spark, odd_docs, no_docs):
     assert similar_documents(no_docs).collect() == []
     twice = similar_documents(odd_docs.unionAll(odd_docs.where("doc_id = 4")))
     assert twice.count() == 13 and twice.where("doc_id = 4 and component_id = 4").count() == 2
+
+
+def test_openings_are_dealt_once(spark):
+    texts = spark.createDataFrame([(i, f"a b c d e f g {i % 3}".encode()) for i in range(9)], "id long, body binary")
+    opened = ngram_join._openings(texts, 2, 50)
+    sets = opened.groupBy("node").agg(F.min("id").alias("id"), F.min("shares").alias("shares"),
+                                      F.count("*").alias("copies"))
+    able = ngram_join._able(opened, sets)
+    assert sorted(r.id for r in able.collect()) == [0, 1, 2]
+    final = plan_of(able).split("Initial Plan")[0]
+    assert "ReusedExchange" in final

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,17 @@ def test_tree_links_connect_what_pairs_connect():
         assert len(set(zip(labels.tolist(), want.values()))) == len(set(want.values())) == len(set(labels.tolist()))
 
 
+def test_tree_takes_a_few_times_the_memory_of_its_sets():
+    rng = np.random.default_rng(7)
+    grams = rng.integers(0, 1 << 63, 200_000, np.uint64)
+    sets = [np.unique(rng.choice(grams, 2000)) for _ in range(150)]
+    tracemalloc.start()
+    PrefixTree(sets)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 6 * sum(s.nbytes for s in sets)
+
+
 @pytest.mark.parametrize("piece", [1 << 20, 50, 1])
 def test_gram_sets_count_as_a_plain_reading_does(monkeypatch, piece):
     monkeypatch.setattr(ngrams, "PIECE_BYTES", piece)

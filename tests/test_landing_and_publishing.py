@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import plan_of, tables_dir
 from tickerlake.operators.dashboards import symbol_lifespans
 from tickerlake.plans import jobs
+from tickerlake.plans.lake import compact
 from tickerlake.session import warehouse_dir
 from tickerlake.sources.csv import csv_headers, csv_to_parquet
 from tickerlake.sources.sinks import (publish_table, published_tables, refuse_nested, save_with_connector,
@@ -189,3 +190,23 @@ def test_storage_schemes_of_footers():
     assert arrow_uri("hdfs://host/a.parquet") == "hdfs://host/a.parquet"
     with pytest.raises(ValueError, match="nowhere"):
         open_path("nowhere://bucket/a.parquet")
+
+
+def test_compaction_reads_small_files_once(spark, scratch_dir):
+    source = f"{scratch_dir}/small"
+    bars = spark.range(4000).selectExpr("concat('S', id % 7) AS symbol", "date_add(DATE'2020-12-01', CAST(id % 60 AS INT)) AS trade_date",
+                                        "id AS volume")
+    bars.repartition(40).write.parquet(source)
+
+    def bytes_read(run):
+        files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+        before = files.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+        result = run()
+        return files.getGlobalStorageStatistics().get("file").getLong("bytesRead") - before, result
+
+    once, _ = bytes_read(lambda: spark.read.parquet(source).write.format("noop").mode("overwrite").save())
+    read, out = bytes_read(lambda: compact(spark, source, f"{scratch_dir}/large", target_file_bytes=10_000))
+    assert 0 < read < 1.5 * once
+    rows = spark.read.parquet(out)
+    assert rows.where("year = year(trade_date)").drop("year").exceptAll(bars.select(*rows.drop("year").columns)).count() == 0
+    assert rows.count() == 4000

@@ -23,14 +23,6 @@ from tickerlake.sources.sinks import refuse_nested, switch_table
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def input_bytes(spark: SparkSession, source_dir: str) -> int:
-    """Total size of the Parquet files under ``source_dir``, from the listing
-    alone (no file is opened)."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.parquet").load(source_dir).select("length"))
-    return int(listing.agg(F.sum("length")).collect()[0][0] or 0)
-
-
 def compact(spark: SparkSession, source_dir: str, target_root: str, table: str | None = None,
             target_file_bytes: int = TARGET_FILE_BYTES, date_col: str = "trade_date") -> str:
     """Rewrite the Parquet table at ``source_dir`` into about
@@ -39,12 +31,19 @@ def compact(spark: SparkSession, source_dir: str, target_root: str, table: str |
     name move to the new folder once it is complete. Returns the folder."""
     out = f"{target_root.rstrip('/')}/{unique_name('compacted')}"
     refuse_nested(out, source_dir)
-    rows = spark.read.option("recursiveFileLookup", "true").parquet(source_dir)
-    files = max(1, math.ceil(input_bytes(spark, source_dir) / target_file_bytes))
-    keyed = rows.withColumn("year", year_of(F.col(date_col)))
-    order = [F.col("year").asc_nulls_first(), F.col("symbol").asc_nulls_first(), F.col(date_col).asc_nulls_first()]
-    (keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)
-     .write.mode("errorifexists").partitionBy("year").parquet(out))
+    # Opening small files is most of the work, so they are listed once and read once.
+    file_bytes = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
+    rows = (spark.read.option("recursiveFileLookup", "true").parquet(source_dir)
+            .select("*", file_bytes.alias("_file_bytes")).persist())
+    try:
+        size = rows.agg(F.sum("_file_bytes")).first()[0] or 0
+        files = max(1, math.ceil(size / target_file_bytes))
+        keyed = rows.drop("_file_bytes").withColumn("year", year_of(F.col(date_col)))
+        order = [F.col("year").asc_nulls_first(), F.col("symbol").asc_nulls_first(), F.col(date_col).asc_nulls_first()]
+        (keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)
+         .write.mode("errorifexists").partitionBy("year").parquet(out))
+    finally:
+        rows.unpersist()
     if table:
         switch_table(spark, table, out, keyed.schema, ["year"])
     return out

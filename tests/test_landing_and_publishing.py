@@ -4,6 +4,7 @@ import os
 import re
 import threading
 import uuid
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import plan_of, tables_dir
 from tickerlake.operators.dashboards import symbol_lifespans
 from tickerlake.plans import jobs
+from tickerlake.plans.ingest import ingest_archive
 from tickerlake.plans.lake import compact
 from tickerlake.session import warehouse_dir
 from tickerlake.sources.csv import csv_headers, csv_to_parquet
@@ -210,3 +212,25 @@ def test_compaction_reads_small_files_once(spark, scratch_dir):
     rows = spark.read.parquet(out)
     assert rows.where("year = year(trade_date)").drop("year").exceptAll(bars.select(*rows.drop("year").columns)).count() == 0
     assert rows.count() == 4000
+
+
+def test_registering_landed_tables_runs_no_jobs(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in")
+    names = [f"t_{uuid.uuid4().hex[:8]}" for _ in range(3)]
+    with zipfile.ZipFile(f"{scratch_dir}/in/all.zip", "w") as archive:
+        for i, name in enumerate(names):
+            archive.writestr(f"{name}.csv", "Date,Symbol,Close\n" + "2020-01-02,A,1.5\n" * i)
+
+    def jobs_run(register):
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "landing")
+        try:
+            ingest_archive(spark, f"{scratch_dir}/in", f"{scratch_dir}/lake-{register}", register=register)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_run(True) == jobs_run(False) > 0
+    for i, name in enumerate(names):
+        assert spark.table(name).count() == i
+        assert spark.table(name).schema == spark.read.parquet(f"{scratch_dir}/lake-True/table_name={name}").schema
